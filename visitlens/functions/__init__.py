@@ -11,6 +11,7 @@ from visitlens.functions.values import (
     decimal_comma,
     nan_to_null,
     normalise_region,
+    utc_date,
     weekday,
 )
 
@@ -28,5 +29,6 @@ __all__ = [
     "normalise_region",
     "tld_line_clean",
     "tld_of",
+    "utc_date",
     "weekday",
 ]

@@ -52,6 +52,12 @@ def nan_to_null(c) -> Column:
     return F.when(~F.isnan(v), v)
 
 
+def utc_date(c) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
+
+
 def weekday(c) -> Column:
     """Day of the week of a date, Monday 0 to Sunday 6."""
     return F.weekday(_col(c))
