@@ -1,15 +1,27 @@
 """The user-host interaction graph: host dictionary, implicit ratings and user factors.
 
 Hosts get dense integer ids in binary order through a range-bucketed numbering (no
-single-task window), and ratings are request sums per ``(user, host)``. User factors
-come from implicit-feedback ALS, which MLlib distributes over user and item blocks.
-ALS indexes users with 32-bit integers, so the 64-bit user ids are numbered densely
-first and mapped back afterwards.
+single-task window), and ratings are request sums per ``(user, host)``.
+
+User factors come in two methods:
+
+* ``projection`` (default): each host gets a seeded random sign vector of length
+  ``rank``; a user's vector is the sum of the vectors of their hosts, weighted by
+  ``(1 + log1p(rating)) * idf(host)`` (a visit with no requests still counts), then L2-normalised. This random-indexing embedding
+  keeps the cosine similarity of rating histories (a Johnson-Lindenstrauss sketch),
+  so identical histories give identical vectors and a linear model on the vectors
+  can use host signals. It costs one join of the ratings with the host vectors and a
+  grouped vector sum (``Summarizer.sum``, merged map-side), whatever the rank.
+* ``als``: implicit-feedback ALS from MLlib. Its solves cost ``rank**3`` per user and
+  host per iteration, so it suits smaller ranks. ALS indexes users with 32-bit
+  integers, so the 64-bit user ids are numbered densely first and mapped back.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,8 +121,41 @@ def factors_table(model: ALSModel, index: DataFrame) -> DataFrame:
             .select("user_id", F.col("features").cast("array<float>").alias("factors")))
 
 
-def user_factors(ratings: DataFrame, rank: int = FACTOR_RANK, max_iter: int = 10,
-                 seed: int = 42) -> DataFrame:
-    """Learn a ``rank``-long vector per rated user from implicit ratings."""
-    model, index = fit_user_factors(ratings, rank=rank, max_iter=max_iter, seed=seed)
-    return factors_table(model, index)
+def host_vectors(ratings: DataFrame, rank: int = FACTOR_RANK, seed: int = 42) -> DataFrame:
+    """``(item_id, idf, vec)``: a seeded random sign vector and an IDF weight per host.
+
+    ``idf = ln(users / users of the host) + 1``; signs come from ``xxhash64`` of the seed,
+    the item id and the dimension, so they are the same on every run and executor.
+    """
+    n_users = ratings.agg(F.count_distinct("user_id").alias("_N"))
+    per_item = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("_users"))
+    signs = F.transform(
+        F.sequence(F.lit(0), F.lit(rank - 1)),
+        lambda j: F.when(F.xxhash64(F.lit(seed), F.col("item_id"), j) % 2 == 0, F.lit(1.0))
+        .otherwise(F.lit(-1.0)))
+    return (per_item.crossJoin(F.broadcast(n_users))
+            .select("item_id", (F.log(F.col("_N") / F.col("_users")) + 1).alias("idf"),
+                    array_to_vector(signs).alias("vec")))
+
+
+def projection_factors(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``(user_id, factors array<float>)`` from host vectors, L2-normalised per user."""
+    weighted = (ratings.join(vectors, "item_id")
+                .select("user_id", "vec",
+                        ((1 + F.log1p(F.col("rating").cast("double"))) * F.col("idf")).alias("_w")))
+    summed = weighted.groupBy("user_id").agg(
+        vector_to_array(Summarizer.sum(F.col("vec"), F.col("_w"))).alias("_v"))
+    norm = F.sqrt(F.aggregate("_v", F.lit(0.0), lambda acc, x: acc + x * x))
+    scaled = F.when(norm > 0, F.transform("_v", lambda x: x / norm)).otherwise(F.col("_v"))
+    return summed.select("user_id", scaled.cast("array<float>").alias("factors"))
+
+
+def user_factors(ratings: DataFrame, rank: int = FACTOR_RANK, method: str = "projection",
+                 max_iter: int = 10, seed: int = 42) -> DataFrame:
+    """A ``rank``-long vector per rated user (zero ratings included), keyed by ``user_id``."""
+    if method == "projection":
+        return projection_factors(ratings, host_vectors(ratings, rank, seed))
+    if method == "als":
+        model, index = fit_user_factors(ratings, rank=rank, max_iter=max_iter, seed=seed)
+        return factors_table(model, index)
+    raise ValueError(f"unknown factor method {method!r}")
