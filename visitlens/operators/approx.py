@@ -12,14 +12,19 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions import host_tokens, tld_of
 
+# The per-partition summary ships with the job, so workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: counters kept per summary; the estimate error is at most total / (counters + 1)
 HEAVY_HITTER_COUNTERS = 4000
 #: log2 of the HyperLogLog register count (2**14 registers: about 0.8% relative error)

@@ -243,6 +243,16 @@ def final_submission(gender_short: DataFrame, gender_full: DataFrame, age_short:
     return gender.join(age, "user_id").select("user_id", "is_male", "age")
 
 
+def write_submission_csv(df: DataFrame, path: str) -> str:
+    """Write one CSV file with a header and no index column below ``path``.
+
+    The frame is read from a written table, so the single writing task only copies
+    rows; it never recomputes the chain.
+    """
+    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    return path
+
+
 def run_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
             k: int = DEFAULT_FOLDS, seed: int = DEFAULT_FOLD_SEED, parallelism: int = 4,
             estimator_factory=None, feature_set: FeatureSet | None = None) -> dict:
@@ -271,7 +281,7 @@ def run_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
     submission = stages.table("submission", lambda: final_submission(
         results[("gender", "short")].predictions, results[("gender", "full")].predictions,
         results[("age", "short")].predictions, results[("age", "full")].predictions))
-    write_predictions_csv(submission, stages.path("submission_csv"))
+    write_submission_csv(submission, stages.path("submission_csv"))
     return {"results": results, "fold_scores": fold_scores, "submission": submission,
             "features": fs}
 
