@@ -402,3 +402,24 @@ def feature_rows(spark: SparkSession, folder: str, variant: str = "full") -> Dat
     fs = FeatureSet(spark, _tables(spark, folder))
     catalog = fs.catalog(variant)
     return raw_vectors(fs.cells, fs.users(variant), catalog)
+
+
+# ---------------------------------------------------------------- ingestion and upkeep
+
+def visits_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated visits from the delivered visit files, quarantine beside the table."""
+    from visitlens.streaming import ingest
+
+    out = work_dir(spark, "ingest")
+    ingest.run_ingest(spark, f"{folder.rstrip('/')}/visits.parquet", f"{out}/table",
+                      f"{out}/quarantine", f"{out}/checkpoint")
+    return ingest.read_ingested(spark, f"{out}/table")
+
+
+def user_activity_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every load day of the log into a fresh activity table and read it."""
+    from visitlens.streaming import activity
+
+    out = work_dir(spark, "activity")
+    activity.merge_days(_visits(spark, folder), out)
+    return activity.activity_table(spark, out)
