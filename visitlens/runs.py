@@ -304,15 +304,22 @@ class _Chain:
         self.out_dir = work_dir(spark, "chain")
         self.features = FeatureSet(spark, self.tables)
         self.results: dict[tuple[str, str], jobs.Predictions] = {}
-        self.lock = threading.Lock()
+        self.datasets: dict[tuple[str, str], jobs.VariantData] = {}
+        self.lock = threading.RLock()
+
+    def data(self, target: str, variant: str) -> jobs.VariantData:
+        with self.lock:
+            if (target, variant) not in self.datasets:
+                self.datasets[(target, variant)] = jobs.variant_data(
+                    self.features, self.tables["targets"], self.tables["submit_ids"],
+                    target, variant)
+            return self.datasets[(target, variant)]
 
     def result(self, target: str, variant: str) -> jobs.Predictions:
         with self.lock:
             if (target, variant) not in self.results:
-                data = jobs.variant_data(self.features, self.tables["targets"],
-                                         self.tables["submit_ids"], target, variant)
                 self.results[(target, variant)] = jobs.fit_predict(
-                    data, f"{self.out_dir}/{target}_{variant}")
+                    self.data(target, variant), f"{self.out_dir}/{target}_{variant}")
             return self.results[(target, variant)]
 
 
@@ -397,6 +404,28 @@ def end_to_end_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return submission
 
 
+def mixup_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Mixup rows of the full-variant age training set (scaled features, one-hot buckets)."""
+    from visitlens.plans import models, training
+
+    data = _chain(spark, folder).data("age", "full")
+    classes = models.class_list(data.train, data.label)
+    indexed = models.with_class_index(data.train, data.label, classes)
+    return training.mixup_rows(indexed, len(classes))
+
+
+def best_checkpoint_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out cross-entropy per fold and epoch of the full-variant gender model, and the
+    epoch kept per fold."""
+    from visitlens.plans import training
+
+    chain = _chain(spark, folder)
+    data = chain.data("gender", "full")
+    n_features = data.catalog.count()
+    return training.best_epochs(data.train, data.label, n_features, k=10,
+                                model_dir=f"{chain.out_dir}/best_epoch_models")
+
+
 def feature_rows(spark: SparkSession, folder: str, variant: str = "full") -> DataFrame:
     """Unscaled feature rows of a variant with a fresh catalog (used by the bench)."""
     fs = FeatureSet(spark, _tables(spark, folder))
