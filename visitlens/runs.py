@@ -186,8 +186,14 @@ def ratings_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """Factors of the shared feature set: the host vectors are saved with the run."""
-    return _chain(spark, folder).features.factors
+    """Factors of the shared feature set; the fitted host vectors (the model) and the
+    factors keyed by ``user_id`` are written below the run's folder."""
+    chain = _chain(spark, folder)
+    fs = chain.features
+    if fs.host_vectors is not None:
+        fs.host_vectors.write.mode("overwrite").parquet(f"{chain.out_dir}/factor_model")
+    fs.factors.write.mode("overwrite").parquet(f"{chain.out_dir}/user_factors")
+    return spark.read.parquet(f"{chain.out_dir}/user_factors")
 
 
 # ---------------------------------------------------------------- row sets
