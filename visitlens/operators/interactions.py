@@ -5,13 +5,14 @@ single-task window), and ratings are request sums per ``(user, host)``.
 
 User factors come in two methods:
 
-* ``projection`` (default): each host gets a seeded random sign vector of length
-  ``rank``; a user's vector is the sum of the vectors of their hosts, weighted by
-  ``(1 + log1p(rating)) * idf(host)`` (a visit with no requests still counts), then L2-normalised. This random-indexing embedding
-  keeps the cosine similarity of rating histories (a Johnson-Lindenstrauss sketch),
-  so identical histories give identical vectors and a linear model on the vectors
-  can use host signals. It costs one join of the ratings with the host vectors and a
-  grouped vector sum (``Summarizer.sum``, merged map-side), whatever the rank.
+* ``projection`` (default): a sparse random projection (a count sketch) of each
+  user's ratings. Every host writes a seeded random sign to a few seeded random
+  dimensions out of ``rank``; a user's vector sums those signs over the user's hosts,
+  weighted by ``(1 + log1p(rating)) * idf(host)`` (a visit with no requests still
+  counts), then L2-normalised. The sketch keeps inner products of rating histories in
+  expectation, so identical histories give identical vectors and similar ones similar
+  vectors. Its cost is a few rows per rating, summed map-side per (user, dimension);
+  no user's ratings are gathered and the rank does not multiply the shuffle.
 * ``als``: implicit-feedback ALS from MLlib. Its solves cost ``rank**3`` per user and
   host per iteration, so it suits smaller ranks. ALS indexes users with 32-bit
   integers, so the 64-bit user ids are numbered densely first and mapped back.
@@ -19,9 +20,7 @@ User factors come in two methods:
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +28,8 @@ from visitlens.operators.ordering import sequence_number
 
 #: length of the learned user vector
 FACTOR_RANK = 300
+#: dimensions each host writes to in the sparse projection
+PROJECTION_NONZEROS = 4
 
 
 def host_dictionary(visits: DataFrame) -> DataFrame:
@@ -121,40 +122,50 @@ def factors_table(model: ALSModel, index: DataFrame) -> DataFrame:
             .select("user_id", F.col("features").cast("array<float>").alias("factors")))
 
 
-def host_vectors(ratings: DataFrame, rank: int = FACTOR_RANK, seed: int = 42) -> DataFrame:
-    """``(item_id, idf, vec)``: a seeded random sign vector and an IDF weight per host.
+def host_weights(ratings: DataFrame) -> DataFrame:
+    """``(item_id, idf)``: ``ln(users / users of the host) + 1`` for every rated host.
 
-    ``idf = ln(users / users of the host) + 1``; signs come from ``xxhash64`` of the seed,
-    the item id and the dimension, so they are the same on every run and executor.
-    """
+    With the seed and rank this is the whole fitted projection model."""
     n_users = ratings.agg(F.count_distinct("user_id").alias("_N"))
     per_item = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("_users"))
-    signs = F.transform(
-        F.sequence(F.lit(0), F.lit(rank - 1)),
-        lambda j: F.when(F.xxhash64(F.lit(seed), F.col("item_id"), j) % 2 == 0, F.lit(1.0))
-        .otherwise(F.lit(-1.0)))
     return (per_item.crossJoin(F.broadcast(n_users))
-            .select("item_id", (F.log(F.col("_N") / F.col("_users")) + 1).alias("idf"),
-                    array_to_vector(signs).alias("vec")))
+            .select("item_id", (F.log(F.col("_N") / F.col("_users")) + 1).alias("idf")))
+
 
+def projection_factors(ratings: DataFrame, weights: DataFrame, rank: int = FACTOR_RANK,
+                       seed: int = 42, nonzeros: int = PROJECTION_NONZEROS) -> DataFrame:
+    """``(user_id, factors array<float>)``: a sparse random projection of the ratings.
 
-def projection_factors(ratings: DataFrame, vectors: DataFrame) -> DataFrame:
-    """``(user_id, factors array<float>)`` from host vectors, L2-normalised per user."""
-    weighted = (ratings.join(vectors, "item_id")
-                .select("user_id", "vec",
-                        ((1 + F.log1p(F.col("rating").cast("double"))) * F.col("idf")).alias("_w")))
-    summed = weighted.groupBy("user_id").agg(
-        vector_to_array(Summarizer.sum(F.col("vec"), F.col("_w"))).alias("_v"))
-    norm = F.sqrt(F.aggregate("_v", F.lit(0.0), lambda acc, x: acc + x * x))
-    scaled = F.when(norm > 0, F.transform("_v", lambda x: x / norm)).otherwise(F.col("_v"))
-    return summed.select("user_id", scaled.cast("array<float>").alias("factors"))
+    Each host adds ``(1 + log1p(rating)) * idf / sqrt(nonzeros)`` with a hashed sign to
+    ``nonzeros`` hashed dimensions; sums per ``(user, dimension)`` are partial
+    aggregates, and each user's vector (at most ``rank`` cells) is L2-normalised.
+    """
+    hashed = F.explode(F.sequence(F.lit(0), F.lit(nonzeros - 1)))
+    cells = (ratings.join(weights, "item_id")
+             .select("user_id", "item_id", "idf", "rating", hashed.alias("_h"))
+             .select("user_id",
+                     F.pmod(F.xxhash64(F.lit(seed), "item_id", "_h"), F.lit(rank))
+                     .cast("int").alias("_d"),
+                     (F.when(F.xxhash64(F.lit(seed + 1), "item_id", "_h") % 2 == 0, 1.0)
+                      .otherwise(-1.0)
+                      * (1 + F.log1p(F.col("rating").cast("double"))) * F.col("idf")
+                      / float(nonzeros) ** 0.5).alias("_w")))
+    sums = cells.groupBy("user_id", "_d").agg(F.sum("_w").alias("_v"))
+    per_user = sums.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("_d", "_v"))).alias("_m"),
+        F.sqrt(F.sum(F.col("_v") * F.col("_v"))).alias("_norm"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(rank - 1)),
+                        lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0.0)))
+    scaled = F.when(F.col("_norm") > 0, F.transform(dense, lambda x: x / F.col("_norm"))) \
+        .otherwise(dense)
+    return per_user.select("user_id", scaled.cast("array<float>").alias("factors"))
 
 
 def user_factors(ratings: DataFrame, rank: int = FACTOR_RANK, method: str = "projection",
                  max_iter: int = 10, seed: int = 42) -> DataFrame:
     """A ``rank``-long vector per rated user (zero ratings included), keyed by ``user_id``."""
     if method == "projection":
-        return projection_factors(ratings, host_vectors(ratings, rank, seed))
+        return projection_factors(ratings, host_weights(ratings), rank, seed)
     if method == "als":
         model, index = fit_user_factors(ratings, rank=rank, max_iter=max_iter, seed=seed)
         return factors_table(model, index)

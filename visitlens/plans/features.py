@@ -8,25 +8,31 @@ demography) whose absence means unknown.
 
 Standardisation uses, per position, the mean and population deviation over a chosen
 user set (training and scoring users together by default), computed as one grouped
-aggregate over the long table. Vectors are then built per user from a map of at most
-``n_features`` entries, so no user's rows are ever gathered, and missing values
-become 0 after scaling. The catalog and statistics are small (one row per feature)
+aggregate over the long table. Vectors are then built per user from the user's sorted
+``(position, value)`` cells (at most ``n_features``), written into a dense row by a
+vectorised UDF, so no user's visit rows are ever gathered; missing values become 0
+after scaling. The catalog and statistics are small (one row per feature)
 and are saved with the models so that scoring reuses exactly the same columns.
 """
 
 from __future__ import annotations
 
+import sys
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from visitlens.operators import enrich, profiles
 from visitlens.operators.interactions import (
     FACTOR_RANK,
     host_dictionary,
-    host_vectors,
+    host_weights,
     projection_factors,
     user_factors,
     user_host_ratings,
@@ -40,6 +46,9 @@ from visitlens.operators.text import (
     vocabulary_token_counts,
 )
 
+# The vector-building function ships with the job, so workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: block order of the feature vector and how each block fills a missing cell
 BLOCKS = (
     ("factors", "zero"),
@@ -164,14 +173,52 @@ def scaling_stats(cells: DataFrame, catalog: DataFrame, users: DataFrame) -> Dat
                                    F.lit(0.0)).alias("std"))
 
 
-def _stats_row(stats: DataFrame) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct(
-        "position", "mean", "std", (F.col("fill") == "zero").alias("zero"))))
-    return stats.agg(entries.alias("_e")).select(
-        F.transform("_e", lambda e: e["mean"]).alias("_mean"),
-        F.transform("_e", lambda e: e["std"]).alias("_std"),
-        F.transform("_e", lambda e: e["zero"]).alias("_zero"),
-        F.size("_e").alias("_n"))
+def _fill_and_stats(catalog: DataFrame | None, stats: DataFrame | None):
+    """Per position, as NumPy arrays: the zero-fill mask, and the mean and deviation.
+
+    The table has one row per feature, at most :data:`MAX_FEATURES`, so it is small
+    enough to ship with the job."""
+    source = stats if stats is not None else catalog
+    cols = ["position", "fill"] + (["mean", "std"] if stats is not None else [])
+    rows = source.select(*cols).orderBy("position").collect()
+    if len(rows) > MAX_FEATURES:
+        raise ValueError(f"{len(rows)} features exceed the limit of {MAX_FEATURES}")
+    if [r["position"] for r in rows] != list(range(len(rows))):
+        raise ValueError("feature positions must be 0..n-1")
+    zero = np.array([r["fill"] == "zero" for r in rows], dtype=bool)
+    if stats is None:
+        return zero, None, None
+    mean = np.array([r["mean"] for r in rows], dtype=float)
+    std = np.array([r["std"] if r["std"] is not None else 0.0 for r in rows], dtype=float)
+    return zero, mean, std
+
+
+def _scatter(zero: np.ndarray, mean: np.ndarray | None, std: np.ndarray | None):
+    """A vectorised UDF writing a user's ``(positions, values)`` into a dense row.
+
+    Missing cells are 0 for ``zero`` features and NaN (unknown) otherwise. With
+    statistics, each cell becomes ``(x - mean) / std``, and 0 where the value is
+    unknown or the deviation is 0.
+    """
+    base = np.where(zero, 0.0, np.nan)
+    scaled = mean is not None
+    if scaled:
+        usable = std > 0
+        divisor = np.where(usable, std, 1.0)
+
+    @pandas_udf("array<double>")
+    def scatter(positions: pd.Series, values: pd.Series) -> pd.Series:
+        out = []
+        for pos, val in zip(positions, values):
+            row = base.copy()
+            if pos is not None and len(pos):
+                row[np.asarray(pos, dtype=np.int64)] = np.asarray(val, dtype=float)
+            if scaled:
+                row = np.where(usable & ~np.isnan(row), (row - mean) / divisor, 0.0)
+            out.append(row)
+        return pd.Series(out)
+
+    return scatter
 
 
 def raw_vectors(cells: DataFrame, users: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -186,32 +233,18 @@ def scaled_vectors(cells: DataFrame, users: DataFrame, stats: DataFrame) -> Data
 
 def _vectors(cells: DataFrame, users: DataFrame, catalog: DataFrame | None,
              stats: DataFrame | None) -> DataFrame:
+    zero, mean, std = _fill_and_stats(catalog, stats)
     per_user = (cells.join(users.select("user_id"), "user_id", "left_semi")
                 .groupBy("user_id")
-                .agg(F.map_from_entries(F.collect_list(F.struct("position", "value")))
-                     .alias("_m")))
-    if stats is None:
-        row = catalog.agg(F.sort_array(F.collect_list(F.struct(
-            "position", (F.col("fill") == "zero").alias("zero")))).alias("_e")).select(
-            F.transform("_e", lambda e: e["zero"]).alias("_zero"), F.size("_e").alias("_n"))
-    else:
-        row = _stats_row(stats)
-    base = users.select("user_id").join(per_user, "user_id", "left").crossJoin(F.broadcast(row))
-
-    def cell(i):
-        raw = F.coalesce(F.try_element_at(F.col("_m"), i),
-                         F.when(F.col("_zero")[i], F.lit(0.0)))
-        if stats is None:
-            return raw
-        std = F.col("_std")[i]
-        return F.coalesce(F.when(std > 0, (raw - F.col("_mean")[i]) / std)
-                          .otherwise(F.when(raw.isNotNull(), F.lit(0.0))), F.lit(0.0))
-
-    arr = F.transform(F.sequence(F.lit(0), F.col("_n") - 1), cell)
-    out = base.select("user_id", arr.alias("features"))
+                .agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("_e")))
+    base = users.select("user_id").join(per_user, "user_id", "left").select(
+        "user_id", F.transform("_e", lambda e: e["position"]).alias("_pos"),
+        F.transform("_e", lambda e: e["value"]).alias("_val"))
+    dense = _scatter(zero, mean, std)(F.col("_pos"), F.col("_val"))
     if stats is not None:
-        out = out.select("user_id", array_to_vector("features").alias("features"))
-    return out
+        return base.select("user_id", array_to_vector(dense).alias("features"))
+    raw = F.transform(dense, lambda x: F.when(~F.isnan(x), x))
+    return base.select("user_id", raw.alias("features"))
 
 
 class FeatureSet:
@@ -241,10 +274,10 @@ class FeatureSet:
         self.dictionary = cut_lineage(host_dictionary(visits))
         self.ratings = cut_lineage(user_host_ratings(visits, self.dictionary))
         if factor_method == "projection":
-            self.host_vectors = cut_lineage(host_vectors(self.ratings, factor_rank, seed))
-            self.factors = projection_factors(self.ratings, self.host_vectors)
+            self.factor_model = cut_lineage(host_weights(self.ratings))
+            self.factors = projection_factors(self.ratings, self.factor_model, factor_rank, seed)
         else:
-            self.host_vectors = None
+            self.factor_model = None
             self.factors = user_factors(self.ratings, factor_rank, factor_method, seed=seed)
         blocks = profile_blocks(visits, tables["tld_list"], tables)
         blocks["factors"] = factor_block(self.factors)

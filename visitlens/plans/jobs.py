@@ -152,9 +152,10 @@ def variant_data(fs: FeatureSet, targets: DataFrame, submit_ids: DataFrame, targ
     cells = positioned(fs.cells, catalog)
     stat_users = both if fit_on == "all" else train_rows.select("user_id")
     stats = cut_lineage(scaling_stats(cells, catalog, stat_users))
-    vectors = scaled_vectors(cells, both, stats)
+    vectors = scaled_vectors(cells, both, stats).persist()
     train = cut_lineage(folds.join(vectors, "user_id"))
     scoring = cut_lineage(score_rows.join(vectors, "user_id"))
+    vectors.unpersist()
     return VariantData(target, variant, label, train, scoring, catalog, stats)
 
 

@@ -10,6 +10,7 @@ every stage below the session's shared checkpoint folder; later jobs read them b
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,12 +187,12 @@ def ratings_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """Factors of the shared feature set; the fitted host vectors (the model) and the
+    """Factors of the shared feature set; the fitted host weights (the model) and the
     factors keyed by ``user_id`` are written below the run's folder."""
     chain = _chain(spark, folder)
     fs = chain.features
-    if fs.host_vectors is not None:
-        fs.host_vectors.write.mode("overwrite").parquet(f"{chain.out_dir}/factor_model")
+    if fs.factor_model is not None:
+        fs.factor_model.write.mode("overwrite").parquet(f"{chain.out_dir}/factor_model")
     fs.factors.write.mode("overwrite").parquet(f"{chain.out_dir}/user_factors")
     return spark.read.parquet(f"{chain.out_dir}/user_factors")
 
@@ -311,23 +312,33 @@ class _Chain:
         self.features = FeatureSet(spark, self.tables)
         self.results: dict[tuple[str, str], jobs.Predictions] = {}
         self.datasets: dict[tuple[str, str], jobs.VariantData] = {}
-        self.lock = threading.RLock()
+        self.locks = {(t, v): threading.Lock() for t in jobs.TARGETS for v in jobs.VARIANTS}
 
     def data(self, target: str, variant: str) -> jobs.VariantData:
-        with self.lock:
-            if (target, variant) not in self.datasets:
-                self.datasets[(target, variant)] = jobs.variant_data(
-                    self.features, self.tables["targets"], self.tables["submit_ids"],
-                    target, variant)
-            return self.datasets[(target, variant)]
+        with self.locks[(target, variant)]:
+            return self._data(target, variant)
+
+    def _data(self, target: str, variant: str) -> jobs.VariantData:
+        if (target, variant) not in self.datasets:
+            self.datasets[(target, variant)] = jobs.variant_data(
+                self.features, self.tables["targets"], self.tables["submit_ids"],
+                target, variant)
+        return self.datasets[(target, variant)]
 
     def result(self, target: str, variant: str) -> jobs.Predictions:
-        with self.lock:
+        with self.locks[(target, variant)]:
             if (target, variant) not in self.results:
                 self.results[(target, variant)] = jobs.fit_predict(
-                    self.data(target, variant), f"{self.out_dir}/{target}_{variant}")
+                    self._data(target, variant), f"{self.out_dir}/{target}_{variant}")
             return self.results[(target, variant)]
 
+    def all_results(self) -> dict[tuple[str, str], jobs.Predictions]:
+        """Every target and variant, the four jobs submitted concurrently."""
+        keys = list(self.locks)
+        with ThreadPoolExecutor(max_workers=len(keys)) as pool:
+            done = list(pool.map(lambda key: self.result(*key), keys))
+        return dict(zip(keys, done))
+
 
 _CHAINS: dict[tuple[str, str], _Chain] = {}
 _CHAINS_LOCK = threading.Lock()
@@ -380,7 +391,8 @@ def age_oof_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def cv_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
     chain = _chain(spark, folder)
-    parts = [chain.result(t, v).fold_scores.select(
+    results = chain.all_results()
+    parts = [results[(t, v)].fold_scores.select(
         F.lit(t).alias("target"), F.lit(v).alias("variant"), F.col("fold").cast("int"),
         F.col("score").cast("double")) for t in jobs.TARGETS for v in jobs.VARIANTS]
     out = parts[0]
@@ -400,9 +412,10 @@ def rescore_from_saved_models(spark: SparkSession, folder: str) -> DataFrame:
 def end_to_end_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The whole chain: four fold-model jobs merged into one row per scoring user."""
     chain = _chain(spark, folder)
+    results = chain.all_results()
     merged = jobs.final_submission(
-        chain.result("gender", "short").predictions, chain.result("gender", "full").predictions,
-        chain.result("age", "short").predictions, chain.result("age", "full").predictions)
+        results[("gender", "short")].predictions, results[("gender", "full")].predictions,
+        results[("age", "short")].predictions, results[("age", "full")].predictions)
     path = f"{chain.out_dir}/submission"
     merged.write.mode("overwrite").parquet(path)
     submission = spark.read.parquet(path)
