@@ -190,6 +190,7 @@ def fit_predict(data: VariantData, out_dir: str, k: int = DEFAULT_FOLDS,
     M.save_metadata(spark, model_dir, data.catalog, data.stats, fit.classes, k, data.label)
     oof = cut_lineage(fit.oof)
     scores = cut_lineage(fit.scores)
+    fit.release()
     if data.target == "gender":
         preds = M.ensemble_binary(scores).select("user_id", F.col("p1").alias("is_male"))
         per_fold = M.gini_per_fold(oof, data.label)

@@ -61,6 +61,13 @@ class FoldFit:
     oof: DataFrame
     scores: DataFrame
     models: list = field(default_factory=list)
+    #: persisted training rows, to release once ``oof`` and ``scores`` are written
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
+            self.cached = None
 
 
 def cross_fit(train: DataFrame, scoring: DataFrame, label: str, k: int,
@@ -79,7 +86,8 @@ def cross_fit(train: DataFrame, scoring: DataFrame, label: str, k: int,
     missing = [f for f in range(k) if f not in present]
     if missing:
         raise ValueError(f"folds {missing} are empty; use fewer folds")
-    indexed = with_class_index(train, label, classes)
+    # every fold fit iterates over these rows many times; keep them in executor memory
+    indexed = with_class_index(train, label, classes).persist()
 
     def fit(fold: int):
         est = estimator_factory(len(classes))
@@ -99,7 +107,7 @@ def cross_fit(train: DataFrame, scoring: DataFrame, label: str, k: int,
     for _, o, s in results[1:]:
         oof = oof.unionByName(o)
         scores = scores.unionByName(s)
-    return FoldFit(classes=classes, oof=oof, scores=scores, models=models)
+    return FoldFit(classes=classes, oof=oof, scores=scores, models=models, cached=indexed)
 
 
 def mean_probabilities(scores: DataFrame, key: str = "user_id") -> DataFrame:
