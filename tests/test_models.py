@@ -57,3 +57,26 @@ def test_fold_scores_and_submission(spark, small):
     scoring = {r["user_id"] for r in runs.scoring_rows_full(spark, small).collect()}
     assert {r["user_id"] for r in sub} == scoring
     assert all(0 <= r["is_male"] <= 1 and 1 <= r["age"] <= 6 for r in sub)
+
+
+def test_factors_keep_history_similarity(spark):
+    from visitlens.operators.interactions import host_weights, projection_factors
+
+    # made-up ratings: users 1 and 2 share a history, 3 overlaps it, 4 has other hosts
+    hist = [(10, 5), (11, 1), (12, 30), (13, 2)]
+    rows = [(1, i, r) for i, r in hist] + [(2, i, r) for i, r in hist]
+    rows += [(3, 10, 5), (3, 11, 1), (3, 12, 30), (3, 99, 4)]
+    rows += [(4, i, 3) for i in range(50, 60)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id int, rating bigint")
+    vec = {r["user_id"]: r["factors"]
+           for r in projection_factors(ratings, host_weights(ratings)).collect()}
+
+    def cos(a, b):
+        return sum(x * y for x, y in zip(a, b))
+
+    assert all(len(v) == 300 for v in vec.values())
+    assert vec[1] == vec[2]
+    assert cos(vec[1], vec[3]) > cos(vec[1], vec[4])
+    again = {r["user_id"]: r["factors"]
+             for r in projection_factors(ratings, host_weights(ratings)).collect()}
+    assert again == vec
