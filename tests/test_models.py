@@ -80,3 +80,21 @@ def test_factors_keep_history_similarity(spark):
     again = {r["user_id"]: r["factors"]
              for r in projection_factors(ratings, host_weights(ratings)).collect()}
     assert again == vec
+
+
+def test_staged_chain_resumes_without_refitting(spark, small):
+    import tempfile
+
+    from visitlens.plans.jobs import run_all
+    from visitlens.sources import load_inputs
+
+    out = tempfile.mkdtemp(prefix="chain-")
+    tables = load_inputs(spark, small)
+    first = run_all(spark, tables, out)
+    stamp = os.path.getmtime(os.path.join(out, "gender_full", "predictions"))
+    second = run_all(spark, tables, out, feature_set=first["features"])
+    assert os.path.getmtime(os.path.join(out, "gender_full", "predictions")) == stamp
+    got = {r["user_id"]: (r["is_male"], r["age"]) for r in second["submission"].collect()}
+    want = {r["user_id"]: (r["is_male"], r["age"]) for r in first["submission"].collect()}
+    assert got == want
+    assert any(name.endswith(".csv") for name in os.listdir(os.path.join(out, "submission_csv")))

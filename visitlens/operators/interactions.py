@@ -24,12 +24,15 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.operators.joins import bounded_broadcast
 from visitlens.operators.ordering import sequence_number
 
 #: length of the learned user vector
 FACTOR_RANK = 300
 #: dimensions each host writes to in the sparse projection
 PROJECTION_NONZEROS = 4
+#: largest host-weight table that is broadcast (two numbers per host)
+MAX_BROADCAST_HOSTS = 5_000_000
 
 
 def host_dictionary(visits: DataFrame) -> DataFrame:
@@ -141,7 +144,8 @@ def projection_factors(ratings: DataFrame, weights: DataFrame, rank: int = FACTO
     aggregates, and each user's vector (at most ``rank`` cells) is L2-normalised.
     """
     hashed = F.explode(F.sequence(F.lit(0), F.lit(nonzeros - 1)))
-    cells = (ratings.join(weights, "item_id")
+    # one small row per host: broadcast when it fits, so popular hosts never skew a shuffle
+    cells = (ratings.join(bounded_broadcast(weights, MAX_BROADCAST_HOSTS), "item_id")
              .select("user_id", "item_id", "idf", "rating", hashed.alias("_h"))
              .select("user_id",
                      F.pmod(F.xxhash64(F.lit(seed), "item_id", "_h"), F.lit(rank))
