@@ -60,6 +60,7 @@ CASES = {
     "late_visit_arrivals": (runs.late_visit_arrivals, audits.LATE_VISIT_ARRIVALS_SQL),
     "host_format_audit": (runs.host_format_audit, audits.HOST_FORMAT_AUDIT_SQL),
     "daily_activity_profile": (runs.daily_activity_profile, audits.DAILY_ACTIVITY_PROFILE_SQL),
+    "host_first_seen": (runs.host_first_seen, audits.HOST_FIRST_SEEN_SQL),
     "region_label_profile": (runs.region_label_profile, audits.REGION_LABEL_PROFILE_SQL),
     "device_price_by_maker": (runs.device_price_by_maker, audits.DEVICE_PRICE_BY_MAKER_SQL),
     "prediction_coverage_report": (runs.prediction_coverage_report,

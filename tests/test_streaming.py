@@ -94,3 +94,31 @@ def test_upsert_merges_each_day_once(spark, folder):
     assert activity.merge_days(visits, work) == []
     assert_same_rows(activity.activity_table(spark, work), activity.USER_ACTIVITY_UPSERT_SQL,
                      folder)
+
+
+def test_ingest_quarantines_each_reason(spark):
+    import datetime as dt
+
+    from visitlens.sources.tables import VISITS_SCHEMA
+
+    day = dt.date(2024, 1, 2)
+    at = dt.datetime(2024, 1, 2, 10, 0, 0)
+    good = (1, 1, "a.ru", 3, day, "day", "Apple", "m", "smartphone", "iOS", float("nan"),
+            "r", "c", at)
+    # made-up deliveries: one valid row (NaN price) and one row per failure reason
+    bad = [
+        ((None,) + good[1:], "null user_id"),
+        (good[:1] + (None,) + good[2:], "null visit_seq"),
+        (good[:4] + (None,) + good[5:], "null date"),
+        (good[:13] + (None,), "null loaded_at"),
+        (good[:3] + (None,) + good[4:], "null request_cnt"),
+        (good[:3] + (-1,) + good[4:], "negative request_cnt"),
+    ]
+    work = tempfile.mkdtemp(prefix="ingest-bad-")
+    rows = [good, good] + [r for r, _ in bad]
+    spark.createDataFrame(rows, VISITS_SCHEMA).coalesce(1).write.parquet(f"{work}/in")
+    ingest.run_ingest(spark, f"{work}/in", f"{work}/table", f"{work}/q", f"{work}/ckpt")
+    table = ingest.read_ingested(spark, f"{work}/table").collect()
+    assert len(table) == 2 and all(r["price"] is None for r in table)
+    reasons = sorted(r["reject_reason"] for r in spark.read.parquet(f"{work}/q").collect())
+    assert reasons == sorted(reason for _, reason in bad)

@@ -247,3 +247,26 @@ SELECT s.user_id,
        CAST(coalesce(r.n, 0) AS BIGINT) AS rows
 FROM submit_ids s LEFT JOIN r USING (user_id)
 """
+
+
+def host_first_seen(visits: DataFrame) -> DataFrame:
+    """Per host: first visit date, first load day (UTC), days with visits, rows and users.
+
+    Hosts that first appear late in the log are the ones a vocabulary fitted on older
+    loads misses, so this sizes how often the vocabulary needs refreshing.
+    """
+    return (visits.where(F.col("url_host").isNotNull())
+            .groupBy("url_host")
+            .agg(F.min("date").alias("first_date"),
+                 F.min(utc_date("loaded_at")).alias("first_load_date"),
+                 F.count_distinct("date").alias("days"),
+                 F.count(F.lit(1)).alias("rows"),
+                 F.count_distinct("user_id").alias("users")))
+
+
+HOST_FIRST_SEEN_SQL = """
+SELECT url_host, min(date) AS first_date,
+       min(CAST(CAST(loaded_at AS TIMESTAMP) AS DATE)) AS first_load_date,
+       count(DISTINCT date) AS days, count(*) AS rows, count(DISTINCT user_id) AS users
+FROM visits WHERE url_host IS NOT NULL GROUP BY url_host
+"""

@@ -125,6 +125,10 @@ def host_format_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.host_format_audit(_visits(spark, folder))
 
 
+def host_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.host_first_seen(_visits(spark, folder))
+
+
 def daily_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audits.daily_activity_profile(_visits(spark, folder))
 
