@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from visitlens.operators import approx, audits, baselines, datasets, enrich, interactions
 from visitlens.operators import profiles, scaling, text
 from visitlens.plans import jobs
-from visitlens.plans.features import FeatureSet, raw_vectors
+from visitlens.plans.features import FeatureSet
 from visitlens.session import ensure_checkpoint_dir, work_dir
 from visitlens.sources import load_inputs
 
@@ -449,13 +449,6 @@ def best_checkpoint_selection(spark: SparkSession, folder: str) -> DataFrame:
                                 model_dir=f"{chain.out_dir}/best_epoch_models")
 
 
-def feature_rows(spark: SparkSession, folder: str, variant: str = "full") -> DataFrame:
-    """Unscaled feature rows of a variant with a fresh catalog (used by the bench)."""
-    fs = FeatureSet(spark, _tables(spark, folder))
-    catalog = fs.catalog(variant)
-    return raw_vectors(fs.cells, fs.users(variant), catalog)
-
-
 # ---------------------------------------------------------------- ingestion and upkeep
 
 def visits_ingest(spark: SparkSession, folder: str) -> DataFrame:

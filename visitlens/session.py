@@ -10,12 +10,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: settings every job relies on: UTC dates, adaptive execution with skew handling
+#: settings every job relies on: UTC dates, adaptive execution with skew handling, and
+#: partition sizes that keep a task's input and shuffle blocks well inside executor memory
+#: (AQE merges small shuffle partitions towards the advisory size and splits skewed ones)
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
