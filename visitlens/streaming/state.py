@@ -34,6 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: days after the end of a row's date during which the row is still accepted
 ACCEPT_DAYS = 3
+#: how far deliveries may arrive out of load order before the stream drops their rows
+MAX_DISORDER = "1 day"
 
 
 def request_stats_updates(stream: DataFrame) -> DataFrame:
@@ -82,13 +84,16 @@ def _day_host_counts(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd
                         "requests": [requests], "closed": [False]})
 
 
-def daily_host_count_updates(stream: DataFrame) -> DataFrame:
+def daily_host_count_updates(stream: DataFrame, max_disorder: str = MAX_DISORDER) -> DataFrame:
     """Running ``(date, url_host, rows, requests, closed)`` of accepted rows.
 
-    The watermark follows ``loaded_at`` (the stream is delivered in load order), and a
-    group times out once it passes the group's acceptance limit.
+    Acceptance is decided per row from its own ``loaded_at``, so it does not depend on
+    batch boundaries. The watermark trails the largest ``loaded_at`` seen by
+    ``max_disorder``: deliveries may arrive that much out of load order without losing
+    rows, and a group times out (its day closes) once the watermark passes the group's
+    acceptance limit.
     """
-    accepted = (stream.withWatermark("loaded_at", "0 seconds")
+    accepted = (stream.withWatermark("loaded_at", max_disorder)
                 .where(F.col("url_host").isNotNull() & F.col("date").isNotNull()
                        & (F.col("loaded_at") <= accept_limit()))
                 .select("date", "url_host", "request_cnt", "loaded_at"))
