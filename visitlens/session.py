@@ -6,6 +6,7 @@ below ``spark.checkpoint.dir``, the shared folder a cluster names for this purpo
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,9 @@ def build_session(app_name: str = "visitlens", master: str | None = None,
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, registering ``spark.checkpoint.dir`` if needed.
 
-    Raises when the session names none: the caller must point it at shared storage.
+    On a cluster the session must name a shared folder, or this raises. A local-mode
+    session (one machine, where every task sees the same disk) that names none gets a
+    fresh folder of its own under the system's temporary directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,7 +53,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        configured = tempfile.mkdtemp(prefix="visitlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
