@@ -2,7 +2,7 @@
 
 A user's location is the region and city of their first log row (smallest
 ``visit_seq``), taken with ``min_by`` so that a heavy user is reduced map-side. The
-lookups are small reference tables: each is de-duplicated to one row per key (a key
+lookups are small keyed tables: each is de-duplicated to one row per key (a key
 with conflicting values counts as missing) and broadcast after a size check.
 """
 
