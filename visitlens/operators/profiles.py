@@ -42,7 +42,8 @@ def request_count_stats(visits: DataFrame) -> DataFrame:
         F.min("request_cnt").alias("request_min"),
         F.max("request_cnt").alias("request_max"),
     )
-    total = per_user.agg(F.sum("request_sum").alias("_total"))
+    # the total comes straight from the log: one column, partial sums, a one-row exchange
+    total = visits.agg(F.sum("request_cnt").alias("_total"))
     return (per_user.crossJoin(F.broadcast(total))
             .select(
                 "user_id",
