@@ -75,8 +75,7 @@ def _scan(index, last: bool, texts: bool, batches):
             seen = window_hashes(words.hash, size)
             at = np.minimum(np.searchsorted(hashes, seen), len(hashes) - 1)
             hits = np.flatnonzero((hashes[at] == seen) & (left[:len(seen)] >= size))
-            texts = np.searchsorted(words.offset, hits, "right") - 1
-            for i, text in zip(hits, texts):
+            for i, text in zip(hits, np.searchsorted(words.offset, hits, "right") - 1):
                 if (owners := known.get(_folded(words.data, words.start[i], words.end[i + size - 1]))) is not None:
                     edge[i] += 1
                     edge[i + size] -= 1
@@ -121,32 +120,48 @@ def _lead(data: bytes) -> int:
     return len(data) - len(data.translate(_FOLD).lstrip(b" "))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
-                  block_windows: int = BLOCK_WINDOWS, texts: bool = True) -> DataFrame:
-    """Mark each document's words that occur inside a benchmark window.
-
-    Words are runs of digits, letters and characters beyond ASCII; A-Z count as a-z. Returns
-    ``doc_id, n_words, n_hit`` (words inside windows), ``n_items, items_sha256`` (of the sorted,
-    comma-joined ids of the items whose windows occur), ``contaminated`` and ``clean_text`` (the
-    text without the marked passages; left out unless ``texts``). One row per input row, so repeated rows stay. A null
-    text has no words and stays null; a null item id marks words but is not listed; with an
-    empty benchmark nothing is marked. Other columns of either table are ignored.
-    """
+def _marked(docs: DataFrame, benchmark: DataFrame, size: int, block_windows: int, texts: bool) -> DataFrame:
+    """``docs`` (``doc_id, text, row``) with the marks of all blocks of windows."""
     windows = cut_lineage(benchmark_windows(benchmark, size))
     blocks = max(1, -(-windows.count() // block_windows))
-    out = docs.select("doc_id", F.col("text").cast("string").alias("text"),
-                      F.lit(None).cast("binary").alias("_hits"), F.lit(None).cast("array<long>").alias("_items"))
-    marks = "doc_id long, _hits binary, _items array<long>, n_words long"
-    between = marks + ", text string"
-    final = marks + ", n_hit long, n_items long, items_sha256 string" + ", clean_text string" * texts
-    out = out.withColumn("doc_id", F.col("doc_id").cast("long"))
+    marks = f"row {docs.schema['row'].dataType.simpleString()}, n_words long, _hits binary, _items array<long>"
+    between = f"doc_id long, text string, {marks}"
+    final = f"doc_id long, {marks}{', clean_text string' * texts}, n_hit long, n_items long, items_sha256 string"
+    out = docs.select("doc_id", "text", "row", F.lit(None).cast("binary").alias("_hits"),
+                      F.lit(None).cast("array<long>").alias("_items"))
     for k in range(blocks):
         # a window's words are in one block, so that each hit finds all its items
         rows = windows.where(F.pmod("hash", F.lit(blocks)) == k).collect()
         index = docs.sparkSession.sparkContext.broadcast(_index(rows))
         last = k == blocks - 1
-        out = out.select("doc_id", "text", "_hits", "_items").mapInArrow(
+        out = out.select("doc_id", "text", "row", "_hits", "_items").mapInArrow(
             partial(_scan, index, last, texts), final if last else between)
         out = out if last else cut_lineage(out)
-    return out.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256",
-                      (F.col("n_hit") > 0).alias("contaminated"), *["clean_text"] * texts)
+    return out
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
+                  block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+    """Mark each document's words that occur inside a benchmark window.
+
+    Words are runs of digits, letters and characters beyond ASCII; A-Z count as a-z. Returns
+    ``doc_id, n_words, n_hit`` (words inside windows), ``n_items, items_sha256`` (of the sorted,
+    comma-joined ids of the items whose windows occur) and ``contaminated``. One row per input
+    row, so repeated rows stay. A null text has no words; a null item id marks words but is not
+    listed; with an empty benchmark nothing is marked. Other columns of either table are ignored.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.lit(None).cast("boolean").alias("row"))
+    return _marked(docs, benchmark, size, block_windows, False).select(
+        "doc_id", "n_words", "n_hit", "n_items", "items_sha256", (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def remove_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
+                    block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+    """``docs`` with every marked passage cut out of ``text``, from its first to its last word.
+
+    Documents of which no word is left go; all others stay, with their other columns.
+    """
+    whole = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+                        F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row"))
+    clean = _marked(whole, benchmark, size, block_windows, True).where("n_hit = 0 or n_hit < n_words")
+    return clean.select("row.*", F.col("clean_text").alias("text")).select(*docs.columns)

@@ -24,7 +24,7 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 #: the characters that the models know; any other counts as the last
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 #: documents that the default training samples are taken from
-SAMPLE_DOCS = 200
+SAMPLE_DOCS = 100
 #: least log-likelihood ratio for each character pair, in natural logarithms
 MIN_RATIO = 1.2
 
@@ -34,7 +34,7 @@ def labelled_samples(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFra
     documents, and digests of the same words in three alphabets that credentials use."""
     texts = (docs.select(F.col("text").cast("string").alias("text")).where("text is not null")
              .orderBy(F.xxhash64("text")).limit(sample_docs))
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"[A-Za-z]{4,}"), F.lit(0)))).alias("w"))
+    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"[A-Za-z]{4,}"), F.lit(0)))).alias("w")).distinct()
     digest = F.sha2("w", 256)
     names = F.array(F.col("w"), F.concat_ws("_", F.lower("w"), F.reverse(F.lower("w"))), F.upper("w"),
                     F.concat_ws("-", F.lower("w"), F.length("w").cast("string")), F.concat(F.lit("/"), "w", F.lit("/")))
