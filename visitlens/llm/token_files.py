@@ -30,7 +30,7 @@ FRAME_IDS = 200_000
 #: text bytes for each shard file
 SHARD_TEXT_BYTES = 64 << 20
 #: distinct words whose ids a worker keeps
-KEPT_WORDS = 500_000
+KEPT_WORDS = 900_000
 
 _SKIPPED, _SEEK_TABLE, _SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _NULL_ID = -(1 << 63)
@@ -59,18 +59,26 @@ class WordIds(dict):
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def merged(self, piece: str) -> bytes:
+        symbols = piece.encode().decode("latin-1").translate(self.symbols)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], self.dtype).tobytes()
+
     def piece(self, text: str) -> bytes:
         if (ids := self.pieces.get(text)) is None:
-            symbols = text.encode().decode("latin-1").translate(self.symbols)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], self.dtype).tobytes()
-            self.pieces[text] = ids
+            ids = self.pieces[text] = self.merged(text)
         return ids
 
     def __missing__(self, word: str) -> bytes | None:
         if not word or word[-1].isspace():
             ids = None
         elif _PLAIN.fullmatch(word):
-            ids = b"".join(map(self.piece, _SPLIT.findall(" " + word)))
+            first, *rest = _SPLIT.findall(" " + word)
+            if not rest:
+                ids = self.merged(first)
+            elif first[-1].isspace():
+                ids = b"".join(map(self.piece, [first, *rest]))
+            else:  # the same word without what follows it
+                ids = self[first[1:]] + b"".join(map(self.piece, rest))
         else:
             ids = self.whole(" " + word)
         self[word] = ids
@@ -81,7 +89,7 @@ class WordIds(dict):
             self.clear()
             self.pieces.clear()
         first, *rest = text.split(" ")
-        ids = [self[w] for w in rest]
+        ids = list(map(self.__getitem__, rest))
         if None in ids or not first or first[-1].isspace():
             return self.whole(text)
         return self.whole(first) + b"".join(ids)
