@@ -20,7 +20,9 @@ from visitlens.llm.words import slices
 
 SPACE = "▁"
 #: distinct words whose ids a worker keeps
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
+#: new words merged at a time
+MERGED_WORDS = 50_000
 _NONE = np.int64(1 << 40)
 
 
@@ -129,7 +131,9 @@ class PieceModel:
             # spaces in a row may merge with each other, so such a text stays in one piece
             units.append([first, *[SPACE + w for w in rest]] if all(rest) else [SPACE.join([first, *rest])])
         new = [w for w in set().union(*units) if w not in self.known] if units else []
-        self.known.update(zip(new, self.merge(new)) if new else ())
+        for at in range(0, len(new), MERGED_WORDS):
+            part = new[at:at + MERGED_WORDS]
+            self.known.update(zip(part, self.merge(part)))
         end = np.array([self.library.eos_id()], np.int32).tobytes()
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, u), end]), np.int32) for u in units]
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: bytes hashed at a time; a word longer than this makes its own block longer
 BLOCK_BYTES = 1 << 20
 #: text bytes that a task works on at a time, whatever the size of its Arrow batches
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
