@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from visitlens import runs
-from visitlens.operators.approx import HEAVY_HITTER_COUNTERS, heavy_hitters
 from visitlens.operators.datasets import fold_sizes_ok, stratified_folds
 from visitlens.operators.text import host_token_counts
 from visitlens.sources import load_inputs
@@ -41,33 +40,15 @@ def test_other_seed_moves_users(spark, mid):
     assert a != b
 
 
-def test_heavy_hitters_undercount_within_bound(spark):
-    # skewed made-up stream: one item holds a third of the weight
-    items = [("hot",)] * 3000 + [(f"t{i % 700}",) for i in range(6000)]
-    df = spark.createDataFrame(items, "token string").repartition(6)
-    est = {r["token"]: r["n_est"] for r in heavy_hitters(df, "token", k=50).collect()}
-    exact = {}
-    for (t,) in items:
-        exact[t] = exact.get(t, 0) + 1
-    bound = len(items) / 51
-    assert "hot" in est
-    for token, n in est.items():
-        assert exact[token] - bound <= n <= exact[token]
-    for token, n in exact.items():
-        if n > bound:
-            assert token in est
-
-
 def test_approx_top_tokens_close_to_exact(spark, mid):
     path = os.path.join(data_root(), "sf0.01")
     est = {r["token"]: r["n_est"] for r in runs.approx_top_host_tokens(spark, path).collect()}
     exact = {r["token"]: r["n"] for r in host_token_counts(mid["visits"]).collect()}
     total = sum(exact.values())
-    bound = total / (HEAVY_HITTER_COUNTERS + 1)
-    assert bound <= 0.001 * total
+    bound = 0.001 * total
     assert len(est) <= 2000
     for token, n in est.items():
-        assert exact[token] - bound <= n <= exact[token]
+        assert abs(exact[token] - n) <= bound
     ordered = sorted(exact.items(), key=lambda kv: (-kv[1], kv[0].encode()))
     cut = ordered[min(2000, len(ordered)) - 1][1]
     for token, n in exact.items():
@@ -86,7 +67,7 @@ def test_distinct_estimates_close_to_exact(spark, mid):
            for r in runs.approx_distinct_hosts_per_user(spark, path).collect()}
     assert set(est) == set(exact)
     for u, n in exact.items():
-        assert abs(est[u] - n) <= max(2.0, 0.05 * n)
+        assert abs(est[u] - n) <= (0 if n <= 100 else 0.05 * n)
     tld = {r["tld"]: r["users_est"] for r in runs.approx_users_per_tld(spark, path).collect()}
     assert all(x >= 1 for x in tld.values())
 

@@ -86,7 +86,7 @@ def test_stream_restart_equals_batch(spark, folder, deliveries, job, sql):
 def test_upsert_merges_each_day_once(spark, folder):
     visits = read_visits(spark, os.path.join(folder, "visits.parquet"))
     work = tempfile.mkdtemp(prefix="activity-")
-    days = activity.pending_days(visits, set())
+    days = activity.pending_days(visits, {})
     first, rest = days[: len(days) // 2], days[len(days) // 2:]
     activity.merge_days(visits, work, first)
     activity.merge_days(visits, work, first[:3])
@@ -122,3 +122,12 @@ def test_ingest_quarantines_each_reason(spark):
     assert len(table) == 2 and all(r["price"] is None for r in table)
     reasons = sorted(r["reject_reason"] for r in spark.read.parquet(f"{work}/q").collect())
     assert reasons == sorted(reason for _, reason in bad)
+
+
+def test_a_load_day_that_is_still_filling_is_merged_again(spark, sf_small, tmp_path):
+    visits = spark.read.parquet(f"{sf_small}/visits.parquet")
+    first = visits.where("visit_seq % 2 = 0")
+    table = str(tmp_path / "activity")
+    assert activity.merge_days(first, table)
+    assert activity.merge_days(visits, table)
+    assert spark.read.parquet(f"{table}/days").agg({"rows": "sum"}).first()[0] == visits.count()

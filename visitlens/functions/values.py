@@ -42,7 +42,7 @@ def normalise_region(c) -> Column:
 def decimal_comma(c) -> Column:
     """Text such as ``'41,5'`` to 41.5; text that is not a decimal number gives null."""
     text = F.replace(_col(c), F.lit(","), F.lit("."))
-    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"),
+    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"),
                   text.try_cast("double"))
 
 

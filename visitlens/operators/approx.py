@@ -1,74 +1,32 @@
 """Approximate counts with bounded memory per task and per group.
 
-* Heavy hitters: a Misra-Gries summary of ``k`` counters per partition (built on Arrow
-  batches with pandas), merged across partitions by summing counters by token and
-  subtracting the ``(k+1)``-th largest sum. Every estimate is an undercount by at most
-  ``T / (k + 1)`` for ``T`` total occurrences, and the shuffle carries at most ``k``
-  rows per partition whatever the number of distinct tokens.
-* Distinct counts: HyperLogLog sketches (``hll_sketch_agg``), which merge map-side and
-  are exact while a sketch is still in its small list or set mode.
+* Heavy hitters: a frequent-items sketch (``approx_top_k``) that tracks a fixed number of tokens.
+* Distinct counts: mergeable HyperLogLog sketches per domain, and theta sketches per user,
+  which are exact for users with few hosts.
 * Quantiles: ``percentile_approx`` (a Greenwald-Khanna style summary per group).
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions import host_tokens, tld_of
 
-# The per-partition summary ships with the job, so workers need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-#: counters kept per summary; the estimate error is at most total / (counters + 1)
-HEAVY_HITTER_COUNTERS = 4000
+#: tokens that a sketch tracks; rarer ones may be missed or miscounted
+TRACKED_TOKENS = 100_000
 #: log2 of the HyperLogLog register count (2**14 registers: about 0.8% relative error)
 HLL_LG_K = 14
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    counters = pd.Series(dtype="int64")
-    for batch in batches:
-        if batch.empty:
-            continue
-        step = batch.groupby("token", sort=False)["w"].sum()
-        counters = counters.add(step, fill_value=0).astype("int64")
-        if len(counters) > k:
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    yield pd.DataFrame({"token": counters.index.astype(object), "n": counters.values})
-
-
-def heavy_hitters(items: DataFrame, item: str, weight: str | None = None,
-                  k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Misra-Gries estimates ``(item, n_est)`` for at most ``k`` items.
-
-    Each estimate undercounts the true weight by at most ``total / (k + 1)``.
-    """
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    rows = items.select(F.col(item).alias("token"), w.alias("w"))
-    partial = rows.mapInPandas(lambda it: _misra_gries(it, k), "token string, n long")
-    summed = partial.groupBy("token").agg(F.sum("n").alias("n"))
-    # the (k+1)-th largest merged counter, or 0 when there are at most k counters
-    top = summed.orderBy(F.desc("n"), F.asc("token")).limit(k + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("n")).otherwise(F.lit(0)).alias("_cut"))
-    return (summed.crossJoin(F.broadcast(cut))
-            .select(F.col("token").alias(item), (F.col("n") - F.col("_cut")).alias("n_est"))
-            .where(F.col("n_est") > 0))
-
-
 def approx_top_host_tokens(visits: DataFrame, n: int = 2000,
-                           k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+                           tracked: int = TRACKED_TOKENS) -> DataFrame:
     """About the ``n`` most frequent host tokens, with estimated counts, in bounded memory."""
     tokens = (visits.where(F.col("url_host").isNotNull())
               .select(F.explode(host_tokens("url_host")).alias("token")))
-    est = heavy_hitters(tokens, "token", k=max(k, n))
-    return est.orderBy(F.desc("n_est"), F.asc("token")).limit(n)
+    top = tokens.agg(F.expr(f"approx_top_k(token, {int(n)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("token"), F.col("t.count").alias("n_est"))
 
 
 def approx_users_per_tld(visits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -80,10 +38,10 @@ def approx_users_per_tld(visits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
                  .cast("double").alias("users_est")))
 
 
-def approx_distinct_hosts_per_user(visits: DataFrame, lg_k: int = 12) -> DataFrame:
-    """Estimated distinct non-null hosts per user (0 when all are null), HLL per user."""
+def approx_distinct_hosts_per_user(visits: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null hosts per user (0 when all are null)."""
     return (visits.groupBy("user_id")
-            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("url_host", lg_k)),
+            .agg(F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("url_host", lg_k)),
                             F.lit(0)).cast("double").alias("hosts_est")))
 
 

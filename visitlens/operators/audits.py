@@ -60,7 +60,7 @@ FROM visits GROUP BY date
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: four dot-separated decimal numbers from 0 to 255, nothing else
-IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
+IPV4_PATTERN = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 
 
 def host_issues(host) -> "F.Column":

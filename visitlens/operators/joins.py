@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned unhinted,
-    and the join falls back to a shuffle (or adaptive execution's own runtime choice).
+    The check moves one number per task. A larger table is returned unhinted, and the
+    join falls back to a shuffle (or adaptive execution's own runtime choice).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -65,8 +65,6 @@ BLOCKS = (
 FULL_BLOCKS = ("factors", "tld", "request", "part_of_day", "price", "maker", "region",
                "demography")
 SHORT_BLOCKS = FULL_BLOCKS + ("tfidf",)
-#: largest feature catalog accepted; it is broadcast and kept in model metadata
-MAX_FEATURES = 200_000
 
 _REQUEST_FEATURES = ("request_sum", "request_mean", "request_min", "request_max",
                      "request_share")
@@ -126,7 +124,7 @@ def tfidf_block(weights: DataFrame) -> DataFrame:
 def build_catalog(long: DataFrame, blocks=None) -> DataFrame:
     """``(block, key, position, fill)`` for every distinct cell, in block then key order.
 
-    The catalog has one row per feature (bounded by :data:`MAX_FEATURES`), so the
+    The catalog has one row per feature, so the
     ordering window runs on a small table.
     """
     order = {name: i for i, (name, _) in enumerate(BLOCKS)}
@@ -158,15 +156,17 @@ def scaling_stats(cells: DataFrame, catalog: DataFrame, users: DataFrame) -> Dat
     sums = (cells.join(users.select("user_id").distinct(), "user_id", "left_semi")
             .where(F.col("value").isNotNull())
             .groupBy("position")
-            .agg(F.sum("value").alias("_s"), F.sum(F.col("value") * F.col("value")).alias("_ss"),
+            .agg(F.avg("value").alias("_m"), F.var_pop("value").alias("_v"),
                  F.count(F.lit(1)).alias("_c")))
+    # share of the users with a value; the others hold 0 or do not count. Combining mean and
+    # variance, not sums of squares, stays exact for values far larger than their spread.
+    share = F.when(F.col("fill") == "zero", F.col("_c") / F.col("_N")).otherwise(F.lit(1.0))
     stats = (catalog.select("position", "fill").join(sums, "position", "left")
              .crossJoin(F.broadcast(n_users))
-             .withColumn("_cnt", F.when(F.col("fill") == "zero", F.col("_N"))
-                         .otherwise(F.col("_c")))
-             .withColumn("mean", F.coalesce(F.col("_s"), F.lit(0.0)) / F.col("_cnt"))
-             .withColumn("_var", F.coalesce(F.col("_ss"), F.lit(0.0)) / F.col("_cnt")
-                         - F.col("mean") * F.col("mean")))
+             .withColumn("_share", share)
+             .withColumn("mean", F.col("_m") * F.col("_share"))
+             .withColumn("_var", F.col("_share") * (F.col("_v") + (1 - F.col("_share"))
+                                                    * F.col("_m") * F.col("_m"))))
     return stats.select("position", "fill",
                         F.coalesce(F.col("mean"), F.lit(0.0)).alias("mean"),
                         F.coalesce(F.sqrt(F.greatest(F.col("_var"), F.lit(0.0))),
@@ -176,13 +176,11 @@ def scaling_stats(cells: DataFrame, catalog: DataFrame, users: DataFrame) -> Dat
 def _fill_and_stats(catalog: DataFrame | None, stats: DataFrame | None):
     """Per position, as NumPy arrays: the zero-fill mask, and the mean and deviation.
 
-    The table has one row per feature, at most :data:`MAX_FEATURES`, so it is small
+    The table has one row per feature, so it is small
     enough to ship with the job."""
     source = stats if stats is not None else catalog
     cols = ["position", "fill"] + (["mean", "std"] if stats is not None else [])
     rows = source.select(*cols).orderBy("position").collect()
-    if len(rows) > MAX_FEATURES:
-        raise ValueError(f"{len(rows)} features exceed the limit of {MAX_FEATURES}")
     if [r["position"] for r in rows] != list(range(len(rows))):
         raise ValueError("feature positions must be 0..n-1")
     zero = np.array([r["fill"] == "zero" for r in rows], dtype=bool)
@@ -297,11 +295,7 @@ class FeatureSet:
 
         blocks = FULL_BLOCKS if variant == "full" else SHORT_BLOCKS
         cells = self.cells.join(self.users(variant), "user_id", "left_semi")
-        catalog = build_catalog(cells, blocks)
-        n = catalog.count()
-        if n > MAX_FEATURES:
-            raise ValueError(f"{n} features exceed the limit of {MAX_FEATURES}")
-        return cut_lineage(catalog)
+        return cut_lineage(build_catalog(cells, blocks))
 
     def matrix(self, variant: str, catalog: DataFrame | None = None) -> DataFrame:
         """Unscaled ``(user_id, features array<double>)`` of the variant's users."""

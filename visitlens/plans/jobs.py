@@ -200,10 +200,11 @@ def fit_predict(data: VariantData, out_dir: str, k: int = DEFAULT_FOLDS,
         per_fold = M.f1_per_fold(oof, data.label, fit.classes)
     fold_scores = M.with_mean_row(per_fold)
     preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
-    fold_scores.write.mode("overwrite").parquet(f"{out_dir}/fold_scores")
     oof.write.mode("overwrite").parquet(f"{out_dir}/oof")
     preds = spark.read.parquet(f"{out_dir}/predictions")
     write_predictions_csv(preds, f"{out_dir}/predictions_csv")
+    # written last: a restart takes the fold scores as the sign of a complete job
+    fold_scores.write.mode("overwrite").parquet(f"{out_dir}/fold_scores")
     return Predictions(preds, spark.read.parquet(f"{out_dir}/oof"),
                        spark.read.parquet(f"{out_dir}/fold_scores"), model_dir, fit.classes)
 

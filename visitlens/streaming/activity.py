@@ -23,17 +23,19 @@ PER_DAY_SCHEMA = ("user_id bigint, rows bigint, requests bigint, first_date date
                   "last_date date, last_loaded_at timestamp, load_date date")
 
 
-def merged_days(spark: SparkSession, table_path: str) -> set:
+def merged_days(spark: SparkSession, table_path: str) -> dict:
+    """Merged load days with the most rows that each was merged with."""
     log = f"{table_path.rstrip('/')}/merged_days"
     if not path_exists(spark, log):
-        return set()
-    return {r[0] for r in spark.read.parquet(log).select("load_date").distinct().collect()}
+        return {}
+    rows = spark.read.parquet(log).groupBy("load_date").agg(F.max("rows"))
+    return {r[0]: r[1] for r in rows.collect()}
 
 
-def pending_days(visits: DataFrame, done: set) -> list:
-    """Load days present in ``visits`` and not merged yet (one value per calendar day)."""
-    days = [r[0] for r in visits.select(utc_date("loaded_at").alias("d")).distinct().collect()]
-    return sorted(d for d in days if d is not None and d not in done)
+def pending_days(visits: DataFrame, done: dict) -> list:
+    """Load days of ``visits`` that are not merged yet, or have got more rows since."""
+    days = visits.groupBy(utc_date("loaded_at").alias("d")).count().collect()
+    return sorted(r["d"] for r in days if r["d"] is not None and r["count"] > done.get(r["d"], 0))
 
 
 def merge_days(visits: DataFrame, table_path: str, days=None) -> list:
@@ -52,7 +54,8 @@ def merge_days(visits: DataFrame, table_path: str, days=None) -> list:
                     F.max("loaded_at").alias("last_loaded_at")))
     (per_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_date").parquet(f"{root}/days"))
-    log = spark.createDataFrame([(d,) for d in todo], "load_date date")
+    log = (spark.read.parquet(f"{root}/days").where(F.col("load_date").isin(todo))
+           .groupBy("load_date").agg(F.sum("rows").alias("rows")).coalesce(1))
     log.write.mode("append").parquet(f"{root}/merged_days")
     return todo
 
