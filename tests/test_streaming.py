@@ -131,3 +131,37 @@ def test_a_load_day_that_is_still_filling_is_merged_again(spark, sf_small, tmp_p
     assert activity.merge_days(first, table)
     assert activity.merge_days(visits, table)
     assert spark.read.parquet(f"{table}/days").agg({"rows": "sum"}).first()[0] == visits.count()
+
+
+def test_deliveries_out_of_load_order_lose_no_acceptable_row(spark, tmp_path):
+    import datetime as dt
+
+    from visitlens.sources.tables import VISITS_SCHEMA
+
+    day = dt.date(2024, 1, 2)
+    last = dt.datetime(2024, 1, 6)
+
+    def row(seq, loaded_at):
+        return (1, seq, "a.ru", 3, day, "day", "Apple", "m", "smartphone", "iOS", 1.0, "r", "c", loaded_at)
+
+    # made-up deliveries: the second and the fourth hold rows loaded days before the one ahead
+    loads = [[dt.datetime(2024, 1, 5), last], [dt.datetime(2024, 1, 2, 9)],
+             [last + dt.timedelta(seconds=1), dt.datetime(2024, 1, 9)], [dt.datetime(2024, 1, 3)]]
+    out, drop = str(tmp_path / "out"), tmp_path / "in"
+    drop.mkdir()
+    accepted = [2, 3, 3, 4]
+    for k, times in enumerate(loads):
+        part = str(tmp_path / f"part{k}")
+        spark.createDataFrame([row(10 * k + i, t) for i, t in enumerate(times)], VISITS_SCHEMA).coalesce(1).write.parquet(part)
+        _deliver([part], 1, str(tmp_path / f"one{k}"))
+        target = drop / f"delivery-{k}.parquet"
+        target.write_bytes((tmp_path / f"one{k}" / "delivery-000.parquet").read_bytes())
+        os.utime(target, (1_000_000 + k, 1_000_000 + k))
+        got = jobs.streaming_daily_host_counts(spark, str(drop), out).collect()
+        assert [(r["date"], r["url_host"], r["rows"], r["requests"]) for r in got] == [
+            (day, "a.ru", accepted[k], 3 * accepted[k])]
+        # the day closes with the third delivery; the fourth corrects it
+        assert os.path.exists(f"{out}/closed") == (k >= 2)
+        if k >= 2:
+            assert spark.read.parquet(f"{out}/closed").first()["rows"] == accepted[k]
+    assert state.too_late_rows(spark, f"{out}/updates").first()["too_late_rows"] == 2

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from visitlens.streaming import ingest, state
 
 
-def _run(updates: DataFrame, out_dir: str) -> str:
+def _run(updates: DataFrame, out_dir: str, per_batch=None) -> str:
     root = out_dir.rstrip("/")
-    q = state.start_updates(updates, f"{root}/updates", f"{root}/checkpoint")
+    q = state.start_updates(updates, f"{root}/updates", f"{root}/checkpoint",
+                            per_batch=per_batch)
     q.awaitTermination()
     return f"{root}/updates"
 
@@ -50,11 +51,13 @@ def streaming_part_of_day_shares(spark: SparkSession, location: str, out_dir: st
 
 def streaming_daily_host_counts(spark: SparkSession, location: str, out_dir: str,
                                 files_per_batch: int | None = 1) -> DataFrame:
-    """Rows and requests per day and host; too-late rows are counted in ``<out_dir>/late``."""
+    """Rows and requests per day and host; closed days are emitted to ``<out_dir>/closed``.
+
+    :func:`visitlens.streaming.state.too_late_rows` reads the number of rows that came too
+    late from ``<out_dir>/updates``.
+    """
     root = out_dir.rstrip("/")
     stream = ingest.read_visit_stream(spark, location, files_per_batch)
-    late = state.start_updates(state.too_late_updates(stream), f"{root}/late/updates",
-                               f"{root}/late/checkpoint")
-    path = _run(state.daily_host_count_updates(stream), root)
-    late.awaitTermination()
+    path = _run(stream, root, state.daily_host_partials)
+    state.emit_closed_days(spark, path, f"{root}/closed")
     return state.daily_host_counts(spark, path)

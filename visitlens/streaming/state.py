@@ -1,6 +1,6 @@
-"""Running per-key figures over the visit stream, kept in Spark's state store.
+"""Running per-key figures over the visit stream.
 
-Each job is a stateful streaming query whose state and progress live in its
+Most jobs are stateful streaming queries whose state and progress live in their
 checkpoint. Updated keys of every micro-batch are written to ``<out>/batch_id=<n>``
 with overwrite, so a batch replayed after a failure rewrites the same folder and
 never double counts. :func:`latest` reads the current value of every key (the row of
@@ -10,32 +10,22 @@ its newest batch) with one partial aggregation, no window and no driver work.
 * host token counts;
 * rows per ``(user, part of day)``, turned into shares when read;
 * rows and requests per ``(date, host)`` for rows loaded at most three days after the
-  end of their date; a day's groups are closed (emitted with ``closed = true`` and
-  dropped from state) once the stream's event time passes that limit.
+  end of their date. These add up over batches, so every batch writes its own sums and
+  no state is kept: deliveries may arrive in any order without losing rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from visitlens.functions import host_tokens
-
-# The state function ships with the job, so workers need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from visitlens.plans.jobs import path_exists
+from visitlens.session import cut_lineage
 
 #: days after the end of a row's date during which the row is still accepted
 ACCEPT_DAYS = 3
-#: how far deliveries may arrive out of load order before the stream drops their rows
-MAX_DISORDER = "1 day"
 
 
 def request_stats_updates(stream: DataFrame) -> DataFrame:
@@ -63,69 +53,37 @@ def accept_limit(date_col: str = "date", days: int = ACCEPT_DAYS):
         (F.unix_date(F.col(date_col)) + (days + 1)).cast("long") * 86400)
 
 
-def _day_host_counts(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    day, host = key
-    if state.hasTimedOut:
-        rows, requests = state.get
-        state.remove()
-        yield pd.DataFrame({"date": [day], "url_host": [host], "rows": [rows],
-                            "requests": [requests], "closed": [True]})
-        return
-    rows, requests = state.get if state.exists else (0, 0)
-    for batch in batches:
-        rows += len(batch)
-        requests += int(batch["request_cnt"].sum())
-    state.update((rows, requests))
-    close = dt.datetime.combine(day, dt.time(), dt.timezone.utc) + dt.timedelta(
-        days=ACCEPT_DAYS + 1)
-    close_ms = int(close.timestamp() * 1000)
-    state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame({"date": [day], "url_host": [host], "rows": [rows],
-                        "requests": [requests], "closed": [False]})
-
-
-def daily_host_count_updates(stream: DataFrame, max_disorder: str = MAX_DISORDER) -> DataFrame:
-    """Running ``(date, url_host, rows, requests, closed)`` of accepted rows.
-
-    Acceptance is decided per row from its own ``loaded_at``, so it does not depend on
-    batch boundaries. The watermark trails the largest ``loaded_at`` seen by
-    ``max_disorder``: deliveries may arrive that much out of load order without losing
-    rows, and a group times out (its day closes) once the watermark passes the group's
-    acceptance limit.
-    """
-    accepted = (stream.withWatermark("loaded_at", max_disorder)
-                .where(F.col("url_host").isNotNull() & F.col("date").isNotNull()
-                       & (F.col("loaded_at") <= accept_limit()))
-                .select("date", "url_host", "request_cnt", "loaded_at"))
-    return accepted.groupBy("date", "url_host").applyInPandasWithState(
-        _day_host_counts,
-        outputStructType="date date, url_host string, rows long, requests long, closed boolean",
-        stateStructType="rows long, requests long",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout)
-
+def daily_host_partials(batch: DataFrame) -> DataFrame:
+    """Rows and requests per date, host and verdict, and the latest load time among them.
 
-def too_late_updates(stream: DataFrame) -> DataFrame:
-    """Running count of rows rejected as too late, per date."""
-    return (stream.where(F.col("loaded_at") > accept_limit())
-            .groupBy("date").agg(F.count(F.lit(1)).alias("too_late_rows")))
+    Acceptance is decided per row from its own ``loaded_at``, so it depends neither on
+    batch boundaries nor on the order of deliveries.
+    """
+    return (batch.groupBy("date", "url_host", (F.col("loaded_at") > accept_limit()).alias("too_late"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("request_cnt").alias("requests"),
+                 F.max("loaded_at").alias("last_loaded")))
 
 
-def _batch_writer(out_path: str):
+def _batch_writer(out_path: str, per_batch=None):
     out_path = out_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        out = per_batch(batch) if per_batch else batch
+        out.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
     return write
 
 
 def start_updates(updates: DataFrame, out_path: str, checkpoint_path: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's updated keys to ``out_path/batch_id=<n>``."""
+                  available_now: bool = True, per_batch=None) -> StreamingQuery:
+    """Write each micro-batch's updated keys to ``out_path/batch_id=<n>``.
+
+    ``per_batch`` is applied to every micro-batch first, for figures that add up over
+    batches and so need no state.
+    """
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(_batch_writer(out_path)))
+              .foreachBatch(_batch_writer(out_path, per_batch)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -161,16 +119,41 @@ def part_of_day_shares(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def daily_host_counts(spark: SparkSession, out_path: str, closed_only: bool = False) -> DataFrame:
-    """Current counts per ``(date, url_host)``; ``closed_only`` keeps the closed days."""
-    cur = latest(spark, out_path, ["date", "url_host"])
+    """Counts per ``(date, url_host)`` over all batches; ``closed_only`` keeps the closed days.
+
+    A day is closed once some row was loaded after the day's acceptance limit.
+    """
+    partials = spark.read.parquet(out_path)
     if closed_only:
-        cur = cur.where(F.col("closed"))
-    return cur.select("date", "url_host", F.col("rows").cast("long"),
-                      F.col("requests").cast("long"))
+        clock = partials.agg(F.max("last_loaded").alias("clock"))
+        partials = partials.join(F.broadcast(clock), accept_limit() < F.col("clock"))
+    return (partials.where(~F.col("too_late") & F.col("url_host").isNotNull())
+            .groupBy("date", "url_host")
+            .agg(F.sum("rows").alias("rows"), F.sum("requests").alias("requests")))
+
+
+def emit_closed_days(spark: SparkSession, out_path: str, closed_path: str) -> None:
+    """Write each closed day's counts to ``closed_path/date=<day>``.
+
+    A day is written when it has closed, and again only if acceptable rows of it were
+    delivered out of order since. A repeated call changes nothing.
+    """
+    counts = daily_host_counts(spark, out_path, closed_only=True)
+    totals = lambda df: df.groupBy("date").agg(F.sum("rows").alias("n"))
+    due = totals(counts)
+    if path_exists(spark, closed_path):
+        due = due.join(totals(spark.read.parquet(closed_path)), ["date", "n"], "left_anti")
+    due = cut_lineage(due.select("date"))
+    if not due.isEmpty():
+        (counts.join(due, "date", "left_semi").repartitionByRange("date", "url_host")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date").parquet(closed_path))
 
 
 def too_late_rows(spark: SparkSession, out_path: str) -> DataFrame:
-    return latest(spark, out_path, ["date"])
+    """Rows rejected as too late, per date."""
+    return (spark.read.parquet(out_path).where("too_late").groupBy("date")
+            .agg(F.sum("rows").alias("too_late_rows")))
 
 
 STREAMING_REQUEST_STATS_SQL = """
