@@ -68,8 +68,9 @@ def test_factors_keep_history_similarity(spark):
     rows += [(3, 10, 5), (3, 11, 1), (3, 12, 30), (3, 99, 4)]
     rows += [(4, i, 3) for i in range(50, 60)]
     ratings = spark.createDataFrame(rows, "user_id bigint, item_id int, rating bigint")
+    hosts = spark.range(100).selectExpr("cast(id as int) as item_id", "concat('h', id, '.ru') as url_host")
     vec = {r["user_id"]: r["factors"]
-           for r in projection_factors(ratings, host_weights(ratings)).collect()}
+           for r in projection_factors(ratings, host_weights(ratings, hosts)).collect()}
 
     def cos(a, b):
         return sum(x * y for x, y in zip(a, b))
@@ -78,8 +79,13 @@ def test_factors_keep_history_similarity(spark):
     assert vec[1] == vec[2]
     assert cos(vec[1], vec[3]) > cos(vec[1], vec[4])
     again = {r["user_id"]: r["factors"]
-             for r in projection_factors(ratings, host_weights(ratings)).collect()}
+             for r in projection_factors(ratings, host_weights(ratings, hosts)).collect()}
     assert again == vec
+    # new hosts that sort first shift every item id, but not the vectors
+    later = ratings.withColumn("item_id", F.col("item_id") + 7)
+    moved = hosts.withColumn("item_id", F.col("item_id") + 7)
+    for r in projection_factors(later, host_weights(later, moved)).collect():
+        assert cos(r["factors"], vec[r["user_id"]]) > 0.999999
 
 
 def test_staged_chain_resumes_without_refitting(spark, small):
@@ -92,9 +98,23 @@ def test_staged_chain_resumes_without_refitting(spark, small):
     tables = load_inputs(spark, small)
     first = run_all(spark, tables, out)
     stamp = os.path.getmtime(os.path.join(out, "gender_full", "predictions"))
-    second = run_all(spark, tables, out, feature_set=first["features"])
+    features = os.path.getmtime(os.path.join(out, "features", "cells"))
+    second = run_all(spark, tables, out)
+    assert os.path.getmtime(os.path.join(out, "features", "cells")) == features
     assert os.path.getmtime(os.path.join(out, "gender_full", "predictions")) == stamp
     got = {r["user_id"]: (r["is_male"], r["age"]) for r in second["submission"].collect()}
     want = {r["user_id"]: (r["is_male"], r["age"]) for r in first["submission"].collect()}
     assert got == want
     assert any(name.endswith(".csv") for name in os.listdir(os.path.join(out, "submission_csv")))
+
+
+def test_training_rows_are_written_with_features(spark, small, tmp_path):
+    out = str(tmp_path / "run")
+    rows = runs.gender_training_rows_full(spark, small, out)
+    assert rows.columns == ["user_id", "is_male"]
+    table = spark.read.parquet(f"{out}/gender_training_rows_full")
+    n = spark.read.parquet(f"{out}/catalog_full").count()
+    assert table.count() == rows.count() > 0
+    assert table.where(F.size("features") != n).isEmpty()
+    hosts = spark.read.parquet(f"{out}/features/host_dictionary")
+    assert hosts.agg(F.max("item_id") + 1).first()[0] == hosts.count()

@@ -125,14 +125,17 @@ def factors_table(model: ALSModel, index: DataFrame) -> DataFrame:
             .select("user_id", F.col("features").cast("array<float>").alias("factors")))
 
 
-def host_weights(ratings: DataFrame) -> DataFrame:
-    """``(item_id, idf)``: ``ln(users / users of the host) + 1`` for every rated host.
+def host_weights(ratings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(item_id, url_host, idf)``: ``ln(users / users of the host) + 1`` for every rated host.
 
-    With the seed and rank this is the whole fitted projection model."""
+    With the seed and rank this is the whole fitted projection model. It names hosts by
+    their text, since item ids shift when a later load brings new hosts."""
     n_users = ratings.agg(F.count_distinct("user_id").alias("_N"))
     per_item = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("_users"))
-    return (per_item.crossJoin(F.broadcast(n_users))
-            .select("item_id", (F.log(F.col("_N") / F.col("_users")) + 1).alias("idf")))
+    return (per_item.join(dictionary.select("item_id", "url_host"), "item_id")
+            .crossJoin(F.broadcast(n_users))
+            .select("item_id", "url_host",
+                    (F.log(F.col("_N") / F.col("_users")) + 1).alias("idf")))
 
 
 def projection_factors(ratings: DataFrame, weights: DataFrame, rank: int = FACTOR_RANK,
@@ -141,16 +144,18 @@ def projection_factors(ratings: DataFrame, weights: DataFrame, rank: int = FACTO
 
     Each host adds ``(1 + log1p(rating)) * idf / sqrt(nonzeros)`` with a hashed sign to
     ``nonzeros`` hashed dimensions; sums per ``(user, dimension)`` are partial
-    aggregates, and each user's vector (at most ``rank`` cells) is L2-normalised.
+    aggregates, and each user's vector (at most ``rank`` cells) is L2-normalised. The
+    hash is of the host's text, so a host keeps its dimensions from load to load.
     """
+    weights = weights.select("item_id", F.xxhash64("url_host").alias("_host"), "idf")
     hashed = F.explode(F.sequence(F.lit(0), F.lit(nonzeros - 1)))
     # one small row per host: broadcast when it fits, so popular hosts never skew a shuffle
     cells = (ratings.join(bounded_broadcast(weights, MAX_BROADCAST_HOSTS), "item_id")
-             .select("user_id", "item_id", "idf", "rating", hashed.alias("_h"))
+             .select("user_id", "_host", "idf", "rating", hashed.alias("_h"))
              .select("user_id",
-                     F.pmod(F.xxhash64(F.lit(seed), "item_id", "_h"), F.lit(rank))
+                     F.pmod(F.xxhash64(F.lit(seed), "_host", "_h"), F.lit(rank))
                      .cast("int").alias("_d"),
-                     (F.when(F.xxhash64(F.lit(seed + 1), "item_id", "_h") % 2 == 0, 1.0)
+                     (F.when(F.xxhash64(F.lit(seed + 1), "_host", "_h") % 2 == 0, 1.0)
                       .otherwise(-1.0)
                       * (1 + F.log1p(F.col("rating").cast("double"))) * F.col("idf")
                       / float(nonzeros) ** 0.5).alias("_w")))
@@ -165,11 +170,11 @@ def projection_factors(ratings: DataFrame, weights: DataFrame, rank: int = FACTO
     return per_user.select("user_id", scaled.cast("array<float>").alias("factors"))
 
 
-def user_factors(ratings: DataFrame, rank: int = FACTOR_RANK, method: str = "projection",
-                 max_iter: int = 10, seed: int = 42) -> DataFrame:
+def user_factors(ratings: DataFrame, dictionary: DataFrame, rank: int = FACTOR_RANK,
+                 method: str = "projection", max_iter: int = 10, seed: int = 42) -> DataFrame:
     """A ``rank``-long vector per rated user (zero ratings included), keyed by ``user_id``."""
     if method == "projection":
-        return projection_factors(ratings, host_weights(ratings), rank, seed)
+        return projection_factors(ratings, host_weights(ratings, dictionary), rank, seed)
     if method == "als":
         model, index = fit_user_factors(ratings, rank=rank, max_iter=max_iter, seed=seed)
         return factors_table(model, index)

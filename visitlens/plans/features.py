@@ -249,39 +249,49 @@ class FeatureSet:
     """Everything a variant's matrix is built from, computed once per run.
 
     Holds the long cells of every block, the variant user sets and the vocabulary.
-    Learned pieces (the factor model, the TF-IDF vocabulary) are fitted here.
+    Learned pieces (the factor model, the TF-IDF vocabulary) are fitted here. ``keep(name,
+    build)`` stores a stage's table and returns it, or only reads it where an earlier run
+    has stored it; by default tables last as long as the session's checkpoints.
     """
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame],
                  factor_rank: int = FACTOR_RANK, factor_method: str = "projection",
-                 seed: int = 42, vocabulary_size: int = VOCABULARY_SIZE):
+                 seed: int = 42, vocabulary_size: int = VOCABULARY_SIZE, keep=None):
         from visitlens.operators.datasets import full_variant_users, short_variant_users
         from visitlens.session import cut_lineage
 
         self.spark = spark
         visits = tables["visits"]
         self.visits = visits
-        self.vocabulary = cut_lineage(top_host_tokens(host_token_counts(visits),
-                                                      vocabulary_size))
-        self.full_users = cut_lineage(full_variant_users(visits))
-        self.short_users = cut_lineage(short_variant_users(visits, self.vocabulary,
-                                                           self.full_users))
+        keep = keep or (lambda name, build: cut_lineage(build()))
+        self.vocabulary = keep("vocabulary", lambda: top_host_tokens(
+            host_token_counts(visits), vocabulary_size))
+        self.full_users = keep("full_users", lambda: full_variant_users(visits))
+        self.short_users = keep("short_users", lambda: short_variant_users(
+            visits, self.vocabulary, self.full_users))
         kept = vocabulary_token_counts(visits, self.vocabulary)
-        self.tfidf_vocabulary = cut_lineage(tfidf_vocabulary(kept))
-        self.tfidf = url_tfidf_features(kept, self.tfidf_vocabulary)
-        self.dictionary = cut_lineage(host_dictionary(visits))
-        self.ratings = cut_lineage(user_host_ratings(visits, self.dictionary))
+        self.tfidf_vocabulary = keep("tfidf_vocabulary", lambda: tfidf_vocabulary(kept))
+        self.tfidf = keep("tfidf", lambda: url_tfidf_features(kept, self.tfidf_vocabulary))
+        self.dictionary = keep("host_dictionary", lambda: host_dictionary(visits))
+        self.ratings = keep("ratings", lambda: user_host_ratings(visits, self.dictionary)
+                            .orderBy("user_id", "item_id"))
         if factor_method == "projection":
-            self.factor_model = cut_lineage(host_weights(self.ratings))
-            self.factors = projection_factors(self.ratings, self.factor_model, factor_rank, seed)
+            self.factor_model = keep("factor_model", lambda: host_weights(
+                self.ratings, self.dictionary))
+            factors = lambda: projection_factors(self.ratings, self.factor_model, factor_rank, seed)
         else:
             self.factor_model = None
-            self.factors = user_factors(self.ratings, factor_rank, factor_method, seed=seed)
-        blocks = profile_blocks(visits, tables["tld_list"], tables)
-        blocks["factors"] = factor_block(self.factors)
-        blocks["tfidf"] = tfidf_block(self.tfidf)
-        self.cells = cut_lineage(reduce(DataFrame.unionByName,
-                                        [blocks[b] for b, _ in BLOCKS]))
+            factors = lambda: user_factors(self.ratings, self.dictionary, factor_rank,
+                                           factor_method, seed=seed)
+        self.factors = keep("user_factors", factors)
+
+        def cells() -> DataFrame:
+            blocks = profile_blocks(visits, tables["tld_list"], tables)
+            blocks["factors"] = factor_block(self.factors)
+            blocks["tfidf"] = tfidf_block(self.tfidf)
+            return reduce(DataFrame.unionByName, [blocks[b] for b, _ in BLOCKS])
+
+        self.cells = keep("cells", cells)
 
     def users(self, variant: str) -> DataFrame:
         if variant == "full":

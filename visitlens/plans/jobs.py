@@ -262,16 +262,17 @@ def run_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
     """The whole chain: features, four fold-model jobs, fold scores and the submission.
 
     Returns the per-job :class:`Predictions`, the fold-score table, the submission and
-    the feature set. A job whose predictions already exist in ``out_dir`` is skipped.
+    the feature set. Feature tables and jobs that ``out_dir`` holds complete are read, not
+    redone, so a stopped run continues when called again with the same folder.
     """
     stages = Stages(spark, out_dir)
-    fs = feature_set or FeatureSet(spark, tables)
+    fs = feature_set or FeatureSet(spark, tables, keep=Stages(spark, stages.path("features")).table)
     results = {}
     for target in TARGETS:
         for variant in VARIANTS:
             job_dir = stages.path(f"{target}_{variant}")
             if stages.done(f"{target}_{variant}/fold_scores"):
-                results[(target, variant)] = _reload(spark, job_dir, target)
+                results[(target, variant)] = reload(spark, job_dir)
                 continue
             data = variant_data(fs, tables["targets"], tables["submit_ids"], target, variant,
                                 k, seed)
@@ -289,7 +290,8 @@ def run_all(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
             "features": fs}
 
 
-def _reload(spark: SparkSession, job_dir: str, target: str) -> Predictions:
+def reload(spark: SparkSession, job_dir: str) -> Predictions:
+    """What :func:`fit_predict` wrote to ``job_dir``."""
     meta = json.loads(spark.read.json(f"{job_dir}/models/meta").first()["meta"])
     return Predictions(spark.read.parquet(f"{job_dir}/predictions"),
                        spark.read.parquet(f"{job_dir}/oof"),

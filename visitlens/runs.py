@@ -21,6 +21,7 @@ from visitlens.plans import jobs
 from visitlens.plans.features import FeatureSet
 from visitlens.session import ensure_checkpoint_dir, work_dir
 from visitlens.sources import load_inputs
+from visitlens.sources.tables import write_table
 
 
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -31,10 +32,17 @@ def _visits(spark: SparkSession, folder: str) -> DataFrame:
     return _tables(spark, folder)["visits"]
 
 
+def _written(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """``df`` as stored in ``<out_dir>/<name>``, by default in a fresh folder of the run."""
+    path = f"{(out_dir or work_dir(df.sparkSession, 'tables')).rstrip('/')}/{name}"
+    return df.sparkSession.read.parquet(write_table(df, path))
+
+
 # ---------------------------------------------------------------- per-user profiles
 
-def request_count_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.request_count_stats(_visits(spark, folder))
+def request_count_stats(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Request statistics per user, written as the table ``request_count_stats``."""
+    return _written(profiles.request_count_stats(_visits(spark, folder)), "request_count_stats", out_dir)
 
 
 def part_of_day_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,8 +180,15 @@ def tfidf_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return text.tfidf_vocabulary(_kept_tokens(_visits(spark, folder)))
 
 
-def url_tfidf_features(spark: SparkSession, folder: str) -> DataFrame:
-    return text.url_tfidf_features(_kept_tokens(_visits(spark, folder)))
+def url_tfidf_features(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """TF-IDF weights; the token vocabulary, the term list and the weights are written as
+    ``vocabulary``, ``tfidf_vocabulary`` and ``tfidf``."""
+    out_dir = out_dir or work_dir(spark, "tfidf")
+    visits = _visits(spark, folder)
+    tokens = _written(text.top_host_tokens(text.host_token_counts(visits)), "vocabulary", out_dir)
+    kept = text.vocabulary_token_counts(visits, tokens)
+    terms = _written(text.tfidf_vocabulary(kept), "tfidf_vocabulary", out_dir)
+    return _written(text.url_tfidf_features(kept, terms), "tfidf", out_dir)
 
 
 # ---------------------------------------------------------------- interaction graph
@@ -182,8 +197,13 @@ def host_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return interactions.host_dictionary(_visits(spark, folder))
 
 
-def user_host_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return interactions.user_host_ratings(_visits(spark, folder))
+def user_host_ratings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Ratings, written in order of ``user_id`` as ``ratings`` beside the ``host_dictionary``."""
+    out_dir = out_dir or work_dir(spark, "ratings")
+    visits = _visits(spark, folder)
+    hosts = _written(interactions.host_dictionary(visits), "host_dictionary", out_dir)
+    ratings = interactions.user_host_ratings(visits, hosts).orderBy("user_id", "item_id")
+    return _written(ratings, "ratings", out_dir)
 
 
 def ratings_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,14 +211,9 @@ def ratings_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_factors(spark: SparkSession, folder: str) -> DataFrame:
-    """Factors of the shared feature set; the fitted host weights (the model) and the
-    factors keyed by ``user_id`` are written below the run's folder."""
-    chain = _chain(spark, folder)
-    fs = chain.features
-    if fs.factor_model is not None:
-        fs.factor_model.write.mode("overwrite").parquet(f"{chain.out_dir}/factor_model")
-    fs.factors.write.mode("overwrite").parquet(f"{chain.out_dir}/user_factors")
-    return spark.read.parquet(f"{chain.out_dir}/user_factors")
+    """A vector per user. The fitted host weights, the host dictionary and the ratings it rests
+    on are written beside it in the run's ``features`` folder."""
+    return _chain(spark, folder).features.factors
 
 
 # ---------------------------------------------------------------- row sets
@@ -227,33 +242,50 @@ def _training_rows(spark: SparkSession, folder: str, target: str, variant: str)
     return datasets.training_rows(labels, _variant_users(t["visits"], variant))
 
 
-def gender_training_rows_full(spark: SparkSession, folder: str) -> DataFrame:
-    return _training_rows(spark, folder, "gender", "full")
+def _with_features(spark: SparkSession, folder: str, out_dir: str | None, name: str,
+                   variant: str, rows) -> DataFrame:
+    """Write ``rows()`` with each user's feature row as the stage ``name``; return its own columns."""
+    chain = _chain(spark, folder, out_dir)
+    table = chain.stages.table(name, lambda: rows(chain).join(chain.matrix(variant), "user_id"))
+    return table.drop("features")
 
 
-def gender_training_rows_short(spark: SparkSession, folder: str) -> DataFrame:
-    return _training_rows(spark, folder, "gender", "short")
+def _write_training_rows(spark: SparkSession, folder: str, out_dir: str | None, target: str,
+                         variant: str) -> DataFrame:
+    return _with_features(
+        spark, folder, out_dir, f"{target}_training_rows_{variant}", variant,
+        lambda chain: datasets.training_rows(jobs.labels_for(target, chain.tables["targets"]),
+                                             chain.features.users(variant)))
 
 
-def age_training_rows_full(spark: SparkSession, folder: str) -> DataFrame:
-    return _training_rows(spark, folder, "age", "full")
+def gender_training_rows_full(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _write_training_rows(spark, folder, out_dir, "gender", "full")
 
 
-def age_training_rows_short(spark: SparkSession, folder: str) -> DataFrame:
-    return _training_rows(spark, folder, "age", "short")
+def gender_training_rows_short(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _write_training_rows(spark, folder, out_dir, "gender", "short")
 
 
-def _scoring_rows(spark: SparkSession, folder: str, variant: str) -> DataFrame:
-    t = _tables(spark, folder)
-    return datasets.scoring_rows(t["submit_ids"], _variant_users(t["visits"], variant))
+def age_training_rows_full(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _write_training_rows(spark, folder, out_dir, "age", "full")
+
+
+def age_training_rows_short(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _write_training_rows(spark, folder, out_dir, "age", "short")
 
 
-def scoring_rows_full(spark: SparkSession, folder: str) -> DataFrame:
-    return _scoring_rows(spark, folder, "full")
+def _write_scoring_rows(spark: SparkSession, folder: str, out_dir: str | None, variant: str) -> DataFrame:
+    return _with_features(
+        spark, folder, out_dir, f"scoring_rows_{variant}", variant,
+        lambda chain: datasets.scoring_rows(chain.tables["submit_ids"], chain.features.users(variant)))
 
 
-def scoring_rows_short(spark: SparkSession, folder: str) -> DataFrame:
-    return _scoring_rows(spark, folder, "short")
+def scoring_rows_full(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _write_scoring_rows(spark, folder, out_dir, "full")
+
+
+def scoring_rows_short(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return _write_scoring_rows(spark, folder, out_dir, "short")
 
 
 def stratified_gender_folds(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,15 +341,22 @@ def approx_distinct_hosts_per_user(spark: SparkSession, folder: str) -> DataFram
 class _Chain:
     """The feature set and the fold-model jobs of one folder, fitted on first use."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None):
         self.spark = spark
         self.tables = _tables(spark, folder)
-        self.out_dir = work_dir(spark, "chain")
-        self.features = FeatureSet(spark, self.tables)
+        self.stages = jobs.Stages(spark, out_dir or work_dir(spark, "chain"))
+        self.out_dir = self.stages.out_dir
+        self.features = FeatureSet(spark, self.tables,
+                                   keep=jobs.Stages(spark, f"{self.out_dir}/features").table)
         self.results: dict[tuple[str, str], jobs.Predictions] = {}
         self.datasets: dict[tuple[str, str], jobs.VariantData] = {}
         self.locks = {(t, v): threading.Lock() for t in jobs.TARGETS for v in jobs.VARIANTS}
 
+    def matrix(self, variant: str) -> DataFrame:
+        """Unscaled feature rows; ``catalog_<variant>`` beside them names each position."""
+        catalog = self.stages.table(f"catalog_{variant}", lambda: self.features.catalog(variant))
+        return self.stages.table(f"matrix_{variant}", lambda: self.features.matrix(variant, catalog))
+
     def data(self, target: str, variant: str) -> jobs.VariantData:
         with self.locks[(target, variant)]:
             return self._data(target, variant)
@@ -332,8 +371,11 @@ class _Chain:
     def result(self, target: str, variant: str) -> jobs.Predictions:
         with self.locks[(target, variant)]:
             if (target, variant) not in self.results:
-                self.results[(target, variant)] = jobs.fit_predict(
-                    self._data(target, variant), f"{self.out_dir}/{target}_{variant}")
+                name = f"{target}_{variant}"
+                path = self.stages.path(name)
+                self.results[(target, variant)] = (
+                    jobs.reload(self.spark, path) if self.stages.done(f"{name}/fold_scores")
+                    else jobs.fit_predict(self._data(target, variant), path))
             return self.results[(target, variant)]
 
     def all_results(self) -> dict[tuple[str, str], jobs.Predictions]:
@@ -344,29 +386,27 @@ class _Chain:
         return dict(zip(keys, done))
 
 
-_CHAINS: dict[tuple[str, str], _Chain] = {}
+_CHAINS: dict[tuple[str, str, str | None], _Chain] = {}
 _CHAINS_LOCK = threading.Lock()
 
 
-def _chain(spark: SparkSession, folder: str) -> _Chain:
+def _chain(spark: SparkSession, folder: str, out_dir: str | None = None) -> _Chain:
     ensure_checkpoint_dir(spark)
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), out_dir)
     with _CHAINS_LOCK:
         if key not in _CHAINS:
-            _CHAINS[key] = _Chain(spark, folder)
+            _CHAINS[key] = _Chain(spark, folder, out_dir)
         return _CHAINS[key]
 
 
 def feature_matrix_full(spark: SparkSession, folder: str) -> DataFrame:
     """Unscaled wide rows ``(user_id, features)`` of the full variant."""
-    fs = _chain(spark, folder).features
-    return fs.matrix("full")
+    return _chain(spark, folder).matrix("full")
 
 
 def feature_matrix_short(spark: SparkSession, folder: str) -> DataFrame:
     """Unscaled wide rows ``(user_id, features)`` of the short variant (TF-IDF added)."""
-    fs = _chain(spark, folder).features
-    return fs.matrix("short")
+    return _chain(spark, folder).matrix("short")
 
 
 def gender_predictions_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,17 +445,24 @@ def cv_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def rescore_from_saved_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Reload the saved full-variant gender fold models and score the scoring users again."""
-    chain = _chain(spark, folder)
+def rescore_from_saved_models(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Reload the saved full-variant gender fold models and score the scoring users again.
+
+    With the ``out_dir`` of an earlier run, its models are used and nothing is fitted."""
+    chain = _chain(spark, folder, out_dir)
     saved = chain.result("gender", "full")
     return jobs.rescore(spark, saved.model_dir, chain.features, chain.tables["submit_ids"],
                         "full")
 
 
-def end_to_end_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole chain: four fold-model jobs merged into one row per scoring user."""
-    chain = _chain(spark, folder)
+def end_to_end_predictions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The whole chain: four fold-model jobs merged into one row per scoring user.
+
+    Every stage's table, the fold models and the submission are written to ``out_dir``. A run
+    that was stopped continues after its last complete stage when called with the same
+    ``out_dir``, also in a new session; without one, each session starts a folder of its own.
+    """
+    chain = _chain(spark, folder, out_dir)
     results = chain.all_results()
     merged = jobs.final_submission(
         results[("gender", "short")].predictions, results[("gender", "full")].predictions,
