@@ -8,32 +8,46 @@ import pytest
 
 from conftest import data_root
 from visitlens import runs
+from visitlens.operators import interactions, profiles, text
+from visitlens.sources import read_visits
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_no_python(shown: str) -> None:
+    assert "ArrowEvalPython" not in shown and "BatchEvalPython" not in shown
+    assert "MapInPandas" not in shown
+
+
 @pytest.fixture(scope="module")
 def folder():
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.mark.parametrize("job", [runs.request_count_stats, runs.part_of_day_shares,
-                                 runs.tld_profile, runs.user_demography, runs.os_flags,
-                                 runs.url_tfidf_features, runs.user_host_ratings])
-def test_profile_operators_stay_in_the_jvm(spark, folder, job):
-    text = plan(job(spark, folder))
-    assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
-    assert "MapInPandas" not in text
+# the computation itself, not the read of the table that some jobs write
+@pytest.mark.parametrize("compute", [
+    profiles.request_count_stats, profiles.part_of_day_shares, profiles.os_flags,
+    interactions.user_host_ratings,
+    lambda visits: text.url_tfidf_features(text.vocabulary_token_counts(
+        visits, text.top_host_tokens(text.host_token_counts(visits))))])
+def test_profile_operators_stay_in_the_jvm(spark, folder, compute):
+    assert_no_python(plan(compute(read_visits(spark, f"{folder}/visits.parquet"))))
+
+
+@pytest.mark.parametrize("job", [runs.tld_profile, runs.user_demography])
+def test_lookup_profiles_stay_in_the_jvm(spark, folder, job):
+    assert_no_python(plan(job(spark, folder)))
 
 
 def test_visit_scan_reads_only_needed_columns(spark, folder):
-    text = plan(runs.request_count_stats(spark, folder))
-    assert "ReadSchema: struct<user_id:bigint,request_cnt:bigint>" in text
+    visits = read_visits(spark, f"{folder}/visits.parquet")
+    shown = plan(profiles.request_count_stats(visits))
+    assert "ReadSchema: struct<user_id:bigint,request_cnt:bigint>" in shown
 
 
 def test_lookups_are_broadcast(spark, folder):
-    text = plan(runs.user_demography(spark, folder))
-    assert "BroadcastHashJoin" in text
-    assert "SortMergeJoin" not in text
+    shown = plan(runs.user_demography(spark, folder))
+    assert "BroadcastHashJoin" in shown
+    assert "SortMergeJoin" not in shown
