@@ -9,7 +9,9 @@ candidate group. Exact similarities within candidate groups then decide about ev
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cache, partial
+from itertools import accumulate
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,13 @@ from visitlens.session import cut_lineage
 #: words in a shingle and the least Jaccard similarity of a link
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Independent trees. A pair at the least similarity meets in a first-level node of one tree with
-#: a chance of about 0.65, so ten trees miss fewer than one such pair in ten thousand.
-RUNS = 10
+#: least chance that a pair at the least similarity becomes a candidate, wherever it meets
+RECALL = 0.9999
 #: levels of a tree, and sets in a node that is compared by brute force
 LEVELS = 4
 LEAF_SETS = 200
 #: shingles that stand for a set while paths are chosen: those with the least hashes
 SKETCH = 64
-#: share of common sketch shingles for a candidate pair; 0.8 and more is usual for a link
-SKETCH_SHARE = 0.6
 #: sets compared exactly in one block; larger groups are compared block by block
 BLOCK_SETS = 512
 #: sets that a task holds at a time
@@ -60,7 +59,32 @@ def _describe(size: int, batches):
             ["doc_id", "text_key", "sum", "xor", "sketch"])
 
 
-def _children(runs: int, batches):
+@cache
+def search_plan(similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[int, int]:
+    """The number of independent trees that reaches ``recall``, and the common sketch shingles, of
+    :data:`SKETCH`, that make a candidate pair.
+
+    Counts the worst case: one set holds the other, and every node where they meet is so large
+    that they must meet again on all levels.
+    """
+    if not 0 < recall < 1:
+        raise ValueError("recall must lie between 0 and 1")
+    # how many sketch shingles such a pair has in common
+    chance = [comb(SKETCH, k) * similarity**k * (1 - similarity)**(SKETCH - k) for k in range(SKETCH + 1)]
+    least = next(k for k, below in enumerate(accumulate(chance)) if below > (1 - recall) / 10)
+    parted = []
+    for k in range(SKETCH + 1):
+        lost = 0.0
+        for _ in range(LEVELS):
+            lost = (1 - (1 - lost) / (similarity * SKETCH)) ** k
+        parted.append(lost)
+    runs = 1
+    while sum(c * (x**runs if k >= least else 1) for k, (c, x) in enumerate(zip(chance, parted))) > 1 - recall:
+        runs += 1
+    return runs, least
+
+
+def _children(runs: int, similarity: float, batches):
     """Rows ``node, set``: the child nodes that each set chooses. Without a node column, sets
     stand at the roots of all trees."""
     for batch in batches:
@@ -72,7 +96,7 @@ def _children(runs: int, batches):
             at = roots if nodes is None else nodes[k]
             choice = mix(at[:, None] ^ s)
             # each shingle is taken with a chance that makes 1 / similarity choices on average
-            taken = np.unique(choice[choice < np.uint64(min(1.0, 1 / (SIMILARITY * len(s))) * (2**64 - 2048))])
+            taken = np.unique(choice[choice < np.uint64(min(1.0, 1 / (similarity * len(s))) * (2**64 - 2048))])
             out_nodes.append(mix(taken))
             out_sets.append(np.full(len(taken), name, np.int64))
         yield pa.RecordBatch.from_arrays([
@@ -93,7 +117,7 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
-def _compare_leaves(members: pa.Table) -> pa.Table:
+def _compare_leaves(least: int, members: pa.Table) -> pa.Table:
     """Edges that tie the sets of each small node whose sketches have enough in common."""
     node, names = members["node"].to_numpy(), members["set"].to_numpy()
     order = np.lexsort((names, node))
@@ -121,7 +145,7 @@ def _compare_leaves(members: pa.Table) -> pa.Table:
         pairs = np.unique(np.stack([place[left], place[right]]), axis=1) if len(left) else np.zeros((2, 0), int)
         both = np.sort(np.concatenate([sketches[pairs[0]], sketches[pairs[1]]], axis=1), axis=1)
         common = (both[:, 1:] == both[:, :-1]).sum(1)
-        a, b = pairs[:, common >= SKETCH_SHARE * np.minimum(sizes[pairs[0]], sizes[pairs[1]])]
+        a, b = pairs[:, common * SKETCH >= least * np.minimum(sizes[pairs[0]], sizes[pairs[1]])]
         edges.update(zip(a.tolist(), b.tolist()))
         at = to
     a, b = np.array(sorted(edges), np.int64).reshape(-1, 2).T
@@ -130,15 +154,17 @@ def _compare_leaves(members: pa.Table) -> pa.Table:
     return pa.table({"a": distinct[tied], "b": distinct[root[tied]]})
 
 
-def candidate_edges(sets: DataFrame, runs: int = RUNS, leaf_sets: int = LEAF_SETS) -> DataFrame:
-    """``a, b``: edges that connect every two similar sets, directly or over others.
+def candidate_edges(sets: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, leaf_sets: int = LEAF_SETS) -> DataFrame:
+    """``a, b``: edges that connect two similar sets, directly or over others, with a chance of at
+    least ``recall``.
 
     ``sets`` has ``set``, a number, and ``sketch``. A node's groups get fewer edges than sets.
     """
+    runs, least = search_plan(similarity, recall)
     found = []
     at = sets.select("set", "sketch")
     for level in range(LEVELS):
-        members = at.mapInArrow(partial(_children, runs), "node long, set long").distinct()
+        members = at.mapInArrow(partial(_children, runs, similarity), "node long, set long").distinct()
         # a set that meets no other in a node has no partner there
         sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         members = cut_lineage(members.join(sizes, "node"))
@@ -146,13 +172,13 @@ def candidate_edges(sets: DataFrame, runs: int = RUNS, leaf_sets: int = LEAF_SET
         n = members.count()
         tasks = max(1, -(-n // TASK_SETS))
         found.append(small.join(sets, "set").select(F.pmod(F.xxhash64("node"), F.lit(tasks)).alias("task"), "node", "set", "sketch")
-                     .groupBy("task").applyInArrow(_compare_leaves, "a long, b long"))
+                     .groupBy("task").applyInArrow(lambda t: _compare_leaves(least, t), "a long, b long"))
         if large.isEmpty():
             break
         at = large.join(sets, "set").select("node", "set", "sketch")
     else:
-        least = large.groupBy("node").agg(F.min("set").alias("b"))
-        found.append(large.join(least, "node").select(F.col("set").alias("a"), "b").where("a != b"))
+        first = large.groupBy("node").agg(F.min("set").alias("b"))
+        found.append(large.join(first, "node").select(F.col("set").alias("a"), "b").where("a != b"))
     edges = found[0]
     for more in found[1:]:
         edges = edges.union(more)
@@ -212,9 +238,11 @@ def _link(size: int, similarity: float, members: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 3)], ["a", "b", "n_links"])
 
 
-def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: float = SIMILARITY, runs: int = RUNS) -> DataFrame:
+def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of 0.8 or more.
 
+    A link between two groups that rests on one pair is found with a chance of at least ``recall``.
+
     Returns ``doc_id, class_id, n_links``: the least ``doc_id`` of the documents connected by
     links, and the number of other documents linked to this one. One row per input row. Exact
     copies are linked, but compared once. A text of fewer than ``size`` words is one shingle; a
@@ -227,7 +255,7 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: float
     sets = cut_lineage(described.where("doc_id is not null and sum is not null").groupBy("sum", "xor").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch"))
         .withColumn("set", F.xxhash64("sum", "xor")))
-    groups = connected_components(candidate_edges(sets.select("set", "sketch"), runs)).withColumnRenamed("node", "set")
+    groups = connected_components(candidate_edges(sets.select("set", "sketch"), similarity, recall)).withColumnRenamed("node", "set")
     blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
     placed = (groups.join(blocks, "component").join(sets.select("set", "copies", "first.*"), "set")
               .withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks"))))
