@@ -26,7 +26,17 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 #: a URL that names a user or a host by number: scheme, optional user part, host
 _LOGIN = re.compile(r"[^\s/@:]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+(?::[0-9]+)?")
-_ACCOUNT = re.compile(r"(?:\s*(?:number|no\.?|nr\.?|#))?\s*[:=#]?\s*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}|[0-9](?:[ -]?[0-9]){5,19})(?![A-Za-z0-9])")
+#: what may stand between a cue word and its number
+_LEAD = re.compile(r"(?:\s*(?:(?i:number)|[Nn][or]\.?|N[OR](?![A-Z0-9])\.?|#))?\s*[:=#]?\s*")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+#: characters of an IBAN by country; elsewhere the check digits alone decide
+_IBAN_LENGTHS = {country: int(n) for n, countries in (x.split(":") for x in (
+    "15:NO 16:BE 18:DK,FI,FO,GL,NL 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA "
+    "23:AE,GI,IL,IQ 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:PT 26:IS,TR 27:FR,GR,IT,MC,MR,SM "
+    "28:AL,AZ,BY,CY,DO,GT,HU,LB,PL 29:BR,EG,PS,QA,UA 30:JO,KW,MU 31:MT,SC 32:LC").split()) for country in countries.split(",")}
+_ACCOUNT = re.compile(r"[0-9](?:[ -]?[0-9]){5,19}(?![A-Za-z0-9])")
+#: letters and digits, three digits at least
+_PASSPORT = re.compile(r"(?=(?:[A-Za-z]*[0-9]){3})[A-Za-z0-9]{6,12}(?![A-Za-z0-9])|[A-Z]{1,3} [0-9]{5,9}(?![A-Za-z0-9])")
 SCHEMES = ("http://", "https://", "ftp://", "ssh://", "postgres://", "mysql://")
 CUES = ("account", "iban", "passport", "ssn", "konto", "compte", "cuenta")
 
@@ -37,7 +47,8 @@ def _anchors():
 
     found = ahocorasick.Automaton()
     for kind, words in (("@", "@"), ("+", "+"), ("0", "0123456789"), ("scheme", SCHEMES),
-                        ("cue", [f(x) for x in CUES for f in (str.lower, str.title, str.upper)])):
+                        ("cue", [f(x) for x in CUES if x != "passport" for f in (str.lower, str.title, str.upper)]),
+                        ("passport", ("passport", "Passport", "PASSPORT"))):
         for word in words:
             found.add_word(word, kind)
     found.make_automaton()
@@ -54,13 +65,27 @@ def _iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
 
 
+def _account(text: str, at: int, kind: str) -> tuple[int, int] | None:
+    """The number that a cue word ending before ``at`` announces."""
+    at = _LEAD.match(text, at).end()
+    if m := _IBAN.match(text, at):
+        # words in capitals may follow: the longest part that ends a word and is valid
+        for end in range(m.end(), at + 14, -1):
+            size = len(text[at:end].replace(" ", ""))
+            if (text[end - 1] != " " and not text[end:end + 1].isalnum()
+                    and size == _IBAN_LENGTHS.get(text[at:at + 2], size) and _iban(text[at:end])):
+                return at, end
+    m = _ACCOUNT.match(text, at) or (_PASSPORT.match(text, at) if kind == "passport" else None)
+    return m and m.span()
+
+
 def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     """Spans ``(start, index in KINDS, end)`` in code points, sorted.
 
     Email addresses, IP addresses, card and phone numbers are leftmost and do not overlap
     within their kind. A candidate that fails validation is dropped and not tried again from a
     later start. ``address`` is a URL's login and host, ``account`` a number after a cue word,
-    an IBAN by its check digits; both only where no other kind has found anything.
+    an IBAN by its check digits, a passport number with or without letters; both only where no other kind has found anything.
     """
     spans, later = [], []
     email_end = ip_end = card_end = phone_end = 0
@@ -97,13 +122,15 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
             later.append((last + 1, kind))
     taken = sorted(spans)
     for at, kind in later:
-        m = (_LOGIN if kind == "scheme" else _ACCOUNT).match(text, at)
-        if m and kind == "cue" and m[1][0].isalpha() and not _iban(m[1]):
-            m = None
-        if m:
-            start = m.start(m.lastindex or 0)
-            if not any(a < m.end() and start < b for a, _, b in taken):
-                taken.append((start, 4 if kind == "scheme" else 5, m.end()))
+        if kind == "scheme":
+            m = _LOGIN.match(text, at)
+            span = m and m.span()
+        else:
+            span = _account(text, at, kind)
+        if span:
+            start, end = span
+            if not any(a < end and start < b for a, _, b in taken):
+                taken.append((start, 4 if kind == "scheme" else 5, end))
     return sorted(taken)
 
 
