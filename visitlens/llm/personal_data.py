@@ -25,7 +25,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
 #: a URL that names a user or a host by number: scheme, optional user part, host
-_LOGIN = re.compile(r"[^\s/@:]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+(?::[0-9]+)?")
+_LOGIN = re.compile(r"[^\s/@:]+(?::[^\s/@]*)?@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?::[0-9]+)?")
 #: what may stand between a cue word and its number
 _LEAD = re.compile(r"(?:\s*(?:(?i:number)|[Nn][or]\.?|N[OR](?![A-Z0-9])\.?|#))?\s*[:=#]?\s*")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
@@ -85,7 +85,8 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     Email addresses, IP addresses, card and phone numbers are leftmost and do not overlap
     within their kind. A candidate that fails validation is dropped and not tried again from a
     later start. ``address`` is a URL's login and host, ``account`` a number after a cue word,
-    an IBAN by its check digits, a passport number with or without letters; both only where no other kind has found anything.
+    an IBAN by its check digits, a passport number with or without letters; accounts only where no other kind has found
+    anything, logins unless a span of another kind covers them.
     """
     spans, later = [], []
     email_end = ip_end = card_end = phone_end = 0
@@ -129,7 +130,8 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
             span = _account(text, at, kind)
         if span:
             start, end = span
-            if not any(a < end and start < b for a, _, b in taken):
+            # a login reaches beyond the email address that its end looks like
+            if not any(a <= start and end <= b if kind == "scheme" else a < end and start < b for a, _, b in taken):
                 taken.append((start, 4 if kind == "scheme" else 5, end))
     return sorted(taken)
 
