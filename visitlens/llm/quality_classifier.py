@@ -28,6 +28,8 @@ BEGINNINGS = (4, 5, 7, 9)
 #: by chance, about one in a million does
 MAX_FEATURES = 1_000
 MIN_STRENGTH = 12.0
+#: weights for languages and sources; where there are more of them, several share one
+GROUP_WEIGHTS = 1_000
 #: rounds of exchange, and how sure a view must be to label a document for the other
 ROUNDS = 4
 SURE = 0.97
@@ -201,10 +203,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, ma
     rows = sample.orderBy(F.xxhash64("doc_id")).mapInArrow(
         partial(_view_rows, features), "bad int, hits array<int>, layout array<double>, groups array<string>").toArrow()
     names, n = np.unique([g for x in rows["groups"].to_pylist() for g in x], return_counts=True)
-    groups = {g: k for k, g in enumerate(names[np.argsort(-n, kind="stable")][:40].tolist())}
+    groups = {g: k % GROUP_WEIGHTS for k, g in enumerate(names[np.argsort(-n, kind="stable")].tolist())}
     layout = np.array(rows["layout"].to_pylist())
     center, scale = layout.mean(0), layout.std(0) + 1e-6
-    page = np.hstack([(layout - center) / scale, _matrix([[groups[g] for g in x if g in groups] for x in rows["groups"].to_pylist()], len(groups))])
+    page = np.hstack([(layout - center) / scale, _matrix([[groups[g] for g in x if g in groups] for x in rows["groups"].to_pylist()], min(len(groups), GROUP_WEIGHTS))])
     return Model(features, groups, center, scale, *co_train(_matrix(rows["hits"].to_pylist(), len(features)), page, rows["bad"].to_numpy()))
 
 
@@ -214,7 +216,7 @@ def _scores(model: Model, batch: pa.RecordBatch, stems: set[str]) -> list[np.nda
     words = np.array([model.words[list(_hits(t, model.features, stems))].sum() for t in texts]) + model.words[-1]
     n = len(model.center)
     page = ((np.array([_layout(t) for t in texts]) - model.center) / model.scale) @ model.page[:n] + model.page[-1]
-    page += [sum(model.page[n + model.groups[g]] for g in x if g in model.groups) for x in _groups(batch)]
+    page += [sum(model.page[n + k] for k in {model.groups[g] for g in x if g in model.groups}) for x in _groups(batch)]
     views = np.stack([_margin(np.clip(m, -12, 12)[:, None], s) for m, s in ((words, model.word_scale), (page, model.page_scale))], axis=1)
     return [1 - _chance(m) for m in (views[:, 0], views[:, 1], _margin(views, model.both))]
 
