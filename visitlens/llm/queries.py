@@ -1,7 +1,7 @@
 """One job per text operator, over the tables of a folder.
 
 Each function takes a session and a folder with ``documents.parquet`` and, where it needs them,
-``benchmark.parquet`` and ``labels.parquet``. Vocabulary files are in the folder that the
+``benchmark.parquet``, ``labels.parquet`` and ``embeddings.parquet``. Vocabulary files are in the folder that the
 environment variable TOKENIZER_DIR names.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.llm import (decontamination, language_model, personal_data, piece_encoding, quality_classifier,
-                           quality_rules, repeated_passages, secret_scan, similar_texts, token_files)
+                           quality_rules, repeated_passages, secret_scan, sharding, similar_texts, token_files, vector_codes)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -73,3 +73,17 @@ def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that each document belongs to, and its number of links."""
     return similar_texts.similar_texts(read(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document among 24 with equal row counts, and its slot there."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = read(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.assign_shards(docs, "doc_id", 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The compressed code of each embedding and how far it is from the vector."""
+    return vector_codes.code_report(read(spark, folder, "embeddings"))
