@@ -228,10 +228,10 @@ def _score(model: Model, batches):
                                          ["doc_id", "word_score", "page_score", "score"])
 
 
-def _accept(model: Model, min_score: float, batches):
+def _text_score(model: Model, text: pa.Array, lang: pa.Array, source: pa.Array) -> pa.Array:
     stems = _stems(model.features)
-    for batch in slices(batches):
-        yield pa.RecordBatch.from_arrays([batch["row"]], ["row"]).filter(pa.array(_scores(model, batch, stems)[2] >= min_score))
+    batch = pa.RecordBatch.from_arrays([text, lang, source], ["text", "lang", "source"])
+    return pa.array(np.concatenate([_scores(model, part, stems)[2] for part in slices(iter([batch]))] or [np.zeros(0)]))
 
 
 def _columns(docs: DataFrame) -> list[Column]:
@@ -261,5 +261,10 @@ def keep_good(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE)
     model = fit(docs.select(*_columns(docs)), labels)
     if model is None:
         return docs
-    rows = docs.select(*_columns(docs), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    return rows.mapInArrow(partial(_accept, model, min_score), rows.select("row").schema).select("row.*")
+
+    @F.arrow_udf("double")
+    def score(text: pa.Array, lang: pa.Array, source: pa.Array) -> pa.Array:
+        return _text_score(model, text, lang, source)
+
+    # only what the score needs goes to Python; the rows are filtered where they are
+    return docs.where(score(*_columns(docs)[1:]) >= min_score)
