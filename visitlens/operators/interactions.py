@@ -29,6 +29,8 @@ from visitlens.operators.ordering import sequence_number
 
 #: length of the learned user vector
 FACTOR_RANK = 300
+#: seed of the user vectors
+FACTOR_SEED = 42
 #: dimensions each host writes to in the sparse projection
 PROJECTION_NONZEROS = 4
 #: largest host-weight table that is broadcast (two numbers per host)
@@ -102,7 +104,7 @@ def user_index(ratings: DataFrame) -> DataFrame:
 
 
 def fit_user_factors(ratings: DataFrame, rank: int = FACTOR_RANK, max_iter: int = 10,
-                     reg_param: float = 0.1, alpha: float = 1.0, seed: int = 42):
+                     reg_param: float = 0.1, alpha: float = 1.0, seed: int = FACTOR_SEED):
     """Fit implicit ALS on ``log1p(rating)`` confidences.
 
     Returns ``(model, index)``: the fitted :class:`ALSModel` and the user index table
@@ -139,7 +141,7 @@ def host_weights(ratings: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def projection_factors(ratings: DataFrame, weights: DataFrame, rank: int = FACTOR_RANK,
-                       seed: int = 42, nonzeros: int = PROJECTION_NONZEROS) -> DataFrame:
+                       seed: int = FACTOR_SEED, nonzeros: int = PROJECTION_NONZEROS) -> DataFrame:
     """``(user_id, factors array<float>)``: a sparse random projection of the ratings.
 
     Each host adds ``(1 + log1p(rating)) * idf / sqrt(nonzeros)`` with a hashed sign to
@@ -171,7 +173,7 @@ def projection_factors(ratings: DataFrame, weights: DataFrame, rank: int = FACTO
 
 
 def user_factors(ratings: DataFrame, dictionary: DataFrame, rank: int = FACTOR_RANK,
-                 method: str = "projection", max_iter: int = 10, seed: int = 42) -> DataFrame:
+                 method: str = "projection", max_iter: int = 10, seed: int = FACTOR_SEED) -> DataFrame:
     """A ``rank``-long vector per rated user (zero ratings included), keyed by ``user_id``."""
     if method == "projection":
         return projection_factors(ratings, host_weights(ratings, dictionary), rank, seed)

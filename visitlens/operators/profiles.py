@@ -30,11 +30,17 @@ from visitlens.operators.joins import bounded_broadcast
 RARE_MIN_ROWS = 10_000
 
 
-def request_count_stats(visits: DataFrame) -> DataFrame:
+def request_total(visits: DataFrame) -> DataFrame:
+    """One row with ``total``: all requests of the log."""
+    return visits.agg(F.sum("request_cnt").cast("long").alias("total"))
+
+
+def request_count_stats(visits: DataFrame, total: DataFrame | None = None) -> DataFrame:
     """Sum, mean, min and max of ``request_cnt`` per user, and the user's share of all requests.
 
     Every delivered row counts, copies included. The share is null when the log holds
-    no requests at all.
+    no requests at all. ``total`` takes the place of the log's own :func:`request_total`,
+    so that users of another load are measured against the log a model was fitted on.
     """
     per_user = visits.groupBy("user_id").agg(
         F.sum("request_cnt").alias("request_sum"),
@@ -43,8 +49,8 @@ def request_count_stats(visits: DataFrame) -> DataFrame:
         F.max("request_cnt").alias("request_max"),
     )
     # the total comes straight from the log: one column, partial sums, a one-row exchange
-    total = visits.agg(F.sum("request_cnt").alias("_total"))
-    return (per_user.crossJoin(F.broadcast(total))
+    total = request_total(visits) if total is None else total
+    return (per_user.crossJoin(F.broadcast(total.select(F.col("total").alias("_total"))))
             .select(
                 "user_id",
                 F.col("request_sum").cast("long").alias("request_sum"),
@@ -228,17 +234,24 @@ FROM m GROUP BY tld
 """
 
 
-def tld_profile(visits: DataFrame, tld_list: DataFrame,
-                min_rows: int = RARE_MIN_ROWS) -> DataFrame:
+def common_tlds(tld_counts: DataFrame, min_rows: int = RARE_MIN_ROWS) -> DataFrame:
+    """Masked TLD values with more than ``min_rows`` rows; all others are pooled as ``'rare'``."""
+    # one row per masked value, so bounded by the known list plus 'unk'
+    return (tld_counts.groupBy("tld").agg(F.sum("n").alias("_rows"))
+            .where(F.col("_rows") > min_rows).select("tld"))
+
+
+def tld_profile(visits: DataFrame, tld_list: DataFrame, min_rows: int = RARE_MIN_ROWS,
+                common: DataFrame | None = None) -> DataFrame:
     """Per-user TLD profile: unknown TLDs masked to ``'unk'``, rare values pooled to ``'rare'``.
 
     ``presence`` is 1 / the user's rows for every value the user has (how the original
     feature was computed); ``share`` is the user's rows with the value / the user's rows.
+    ``common`` takes the place of the log's own :func:`common_tlds`.
     """
     counts = masked_tld_counts(visits, tld_list)
-    # one row per masked value, so bounded by the known list plus 'unk'
-    kept = (counts.groupBy("tld").agg(F.sum("n").alias("_rows"))
-            .where(F.col("_rows") > min_rows).select("tld", F.lit(True).alias("_kept")))
+    common = common_tlds(counts, min_rows) if common is None else common
+    kept = common.select("tld", F.lit(True).alias("_kept"))
     pooled = (counts.join(F.broadcast(kept), "tld", "left")
               .select("user_id",
                       F.when(F.col("_kept"), F.col("tld")).otherwise(F.lit("rare")).alias("tld"),

@@ -31,6 +31,7 @@ from pyspark.sql.functions import pandas_udf
 from visitlens.operators import enrich, profiles
 from visitlens.operators.interactions import (
     FACTOR_RANK,
+    FACTOR_SEED,
     host_dictionary,
     host_weights,
     projection_factors,
@@ -86,15 +87,20 @@ def _stack(df: DataFrame, block: str, names) -> DataFrame:
 
 
 def profile_blocks(visits: DataFrame, tld_list: DataFrame, lookups: dict[str, DataFrame],
-                   tld_value: str = "presence") -> dict[str, DataFrame]:
+                   tld_value: str = "presence", common_tlds: DataFrame | None = None,
+                   request_total: DataFrame | None = None) -> dict[str, DataFrame]:
     """The per-user profile blocks in long form, keyed by block name.
 
     ``tld_value`` picks ``presence`` (1 / the user's rows, as the original features
-    were built) or ``share`` for the TLD block.
+    were built) or ``share`` for the TLD block. ``common_tlds`` and ``request_total`` are
+    the two things that a user's profile takes from the rest of the log; give saved ones
+    to profile the users of another load as those of the log were.
     """
     return {
-        "tld": _long(profiles.tld_profile(visits, tld_list), "tld", "tld", tld_value),
-        "request": _stack(profiles.request_count_stats(visits), "request", _REQUEST_FEATURES),
+        "tld": _long(profiles.tld_profile(visits, tld_list, common=common_tlds), "tld", "tld",
+                     tld_value),
+        "request": _stack(profiles.request_count_stats(visits, request_total), "request",
+                          _REQUEST_FEATURES),
         "part_of_day": _long(profiles.part_of_day_shares(visits), "part_of_day",
                              "part_of_day", "share"),
         "price": _long(profiles.mean_device_price(visits), "price", F.lit("price_mean"),
@@ -121,6 +127,12 @@ def tfidf_block(weights: DataFrame) -> DataFrame:
     return _long(weights, "tfidf", "term", "weight")
 
 
+def long_cells(profile: dict[str, DataFrame], factors: DataFrame, tfidf: DataFrame) -> DataFrame:
+    """All blocks of all users as one table ``(user_id, block, key, value)``."""
+    blocks = profile | {"factors": factor_block(factors), "tfidf": tfidf_block(tfidf)}
+    return reduce(DataFrame.unionByName, [blocks[b] for b, _ in BLOCKS])
+
+
 def build_catalog(long: DataFrame, blocks=None) -> DataFrame:
     """``(block, key, position, fill)`` for every distinct cell, in block then key order.
 
@@ -256,7 +268,7 @@ class FeatureSet:
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame],
                  factor_rank: int = FACTOR_RANK, factor_method: str = "projection",
-                 seed: int = 42, vocabulary_size: int = VOCABULARY_SIZE, keep=None):
+                 seed: int = FACTOR_SEED, vocabulary_size: int = VOCABULARY_SIZE, keep=None):
         from visitlens.operators.datasets import full_variant_users, short_variant_users
         from visitlens.session import cut_lineage
 
@@ -285,13 +297,12 @@ class FeatureSet:
                                            factor_method, seed=seed)
         self.factors = keep("user_factors", factors)
 
-        def cells() -> DataFrame:
-            blocks = profile_blocks(visits, tables["tld_list"], tables)
-            blocks["factors"] = factor_block(self.factors)
-            blocks["tfidf"] = tfidf_block(self.tfidf)
-            return reduce(DataFrame.unionByName, [blocks[b] for b, _ in BLOCKS])
-
-        self.cells = keep("cells", cells)
+        self.common_tlds = keep("common_tlds", lambda: profiles.common_tlds(
+            profiles.masked_tld_counts(visits, tables["tld_list"])))
+        self.request_total = keep("request_total", lambda: profiles.request_total(visits))
+        self.cells = keep("cells", lambda: long_cells(
+            profile_blocks(visits, tables["tld_list"], tables, common_tlds=self.common_tlds,
+                           request_total=self.request_total), self.factors, self.tfidf))
 
     def users(self, variant: str) -> DataFrame:
         if variant == "full":

@@ -191,12 +191,10 @@ def fit_predict(data: VariantData, out_dir: str, k: int = DEFAULT_FOLDS,
     oof = cut_lineage(fit.oof)
     scores = cut_lineage(fit.scores)
     fit.release()
+    preds = M.ensemble(scores, data.label, fit.classes)
     if data.target == "gender":
-        preds = M.ensemble_binary(scores).select("user_id", F.col("p1").alias("is_male"))
         per_fold = M.gini_per_fold(oof, data.label)
     else:
-        preds = M.ensemble_multiclass(scores, fit.classes).select(
-            "user_id", F.col("predicted").cast("int").alias("age"))
         per_fold = M.f1_per_fold(oof, data.label, fit.classes)
     fold_scores = M.with_mean_row(per_fold)
     preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
@@ -231,10 +229,7 @@ def rescore(spark: SparkSession, model_dir: str, fs: FeatureSet, submit_ids: Dat
     users = scoring_rows(submit_ids, fs.users(variant))
     vectors = scaled_vectors(positioned(fs.cells, catalog), users, stats)
     scores = M.score_with_models(models, vectors)
-    if meta["label"] == "is_male":
-        return M.ensemble_binary(scores).select("user_id", F.col("p1").alias("is_male"))
-    return M.ensemble_multiclass(scores, meta["classes"]).select(
-        "user_id", F.col("predicted").cast("int").alias("age"))
+    return M.ensemble(scores, meta["label"], meta["classes"])
 
 
 def final_submission(gender_short: DataFrame, gender_full: DataFrame, age_short: DataFrame,

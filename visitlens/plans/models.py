@@ -137,6 +137,14 @@ def ensemble_multiclass(scores: DataFrame, classes: list[int], key: str = "user_
     return means.select(key, "probs", argmax_class(F.col("probs"), classes).alias("predicted"))
 
 
+def ensemble(scores: DataFrame, label: str, classes: list[int]) -> DataFrame:
+    """The prediction for each user: a probability ``is_male`` or an ``age`` bucket."""
+    if label == "is_male":
+        return ensemble_binary(scores).select("user_id", F.col("p1").alias("is_male"))
+    return ensemble_multiclass(scores, classes).select(
+        "user_id", F.col("predicted").cast("int").alias("age"))
+
+
 def gini_per_fold(oof: DataFrame, label: str) -> DataFrame:
     """``(fold, score)``: Gini of the held-out P(class 1) per fold, null for one class."""
     scored = oof.select("fold", label, F.element_at("probs", 2).alias("_p"))

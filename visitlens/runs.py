@@ -21,7 +21,8 @@ from visitlens.plans import jobs
 from visitlens.plans.features import FeatureSet
 from visitlens.session import ensure_checkpoint_dir, work_dir
 from visitlens.sources import load_inputs
-from visitlens.sources.tables import write_table
+from visitlens.sources.tables import read_visits, write_predictions_csv, write_table
+from visitlens.streaming.ingest import split_valid
 
 
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -474,6 +475,30 @@ def end_to_end_predictions(spark: SparkSession, folder: str, out_dir: str | None
     return submission
 
 
+def score_next_load(spark: SparkSession, folder: str, run_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gender and age for every user of the folder's ``visit_deliveries``, from a saved run.
+
+    ``run_dir`` is the ``out_dir`` of an :func:`end_to_end_predictions` run, of this session or
+    any before; nothing is fitted, and a missing part is an error. Invalid deliveries are left out.
+    The result is written as the table ``next_load`` and as CSV.
+    """
+    from visitlens.plans.scoring import SavedRun
+
+    out_dir = out_dir or work_dir(spark, "next-load")
+    valid, _ = split_valid(read_visits(spark, f"{folder.rstrip('/')}/visit_deliveries.parquet"))
+    lookups = load_inputs(spark, folder, ("city_population", "city_income", "region_income", "region_age", "tld_list"))
+    predictions = _written(SavedRun(spark, run_dir).predict(valid, lookups), "next_load", out_dir)
+    write_predictions_csv(predictions, f"{out_dir}/next_load_csv")
+    return predictions
+
+
+def next_load_predictions(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and save the models on the log, unless ``out_dir`` has them, and score the next load."""
+    chain = _chain(spark, folder, out_dir)
+    chain.all_results()
+    return score_next_load(spark, folder, chain.out_dir)
+
+
 def mixup_training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Mixup rows of the full-variant age training set (scaled features, one-hot buckets)."""
     from visitlens.plans import models, training
