@@ -20,6 +20,8 @@ User factors come in two methods:
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -150,26 +152,42 @@ def projection_factors(ratings: DataFrame, weights: DataFrame, rank: int = FACTO
     hash is of the host's text, so a host keeps its dimensions from load to load.
     """
     weights = weights.select("item_id", F.xxhash64("url_host").alias("_host"), "idf")
-    hashed = F.explode(F.sequence(F.lit(0), F.lit(nonzeros - 1)))
     # one small row per host: broadcast when it fits, so popular hosts never skew a shuffle
     cells = (ratings.join(bounded_broadcast(weights, MAX_BROADCAST_HOSTS), "item_id")
-             .select("user_id", "_host", "idf", "rating", hashed.alias("_h"))
-             .select("user_id",
-                     F.pmod(F.xxhash64(F.lit(seed), "_host", "_h"), F.lit(rank))
-                     .cast("int").alias("_d"),
-                     (F.when(F.xxhash64(F.lit(seed + 1), "_host", "_h") % 2 == 0, 1.0)
-                      .otherwise(-1.0)
-                      * (1 + F.log1p(F.col("rating").cast("double"))) * F.col("idf")
-                      / float(nonzeros) ** 0.5).alias("_w")))
-    sums = cells.groupBy("user_id", "_d").agg(F.sum("_w").alias("_v"))
-    per_user = sums.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("_d", "_v"))).alias("_m"),
-        F.sqrt(F.sum(F.col("_v") * F.col("_v"))).alias("_norm"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(rank - 1)),
-                        lambda i: F.coalesce(F.try_element_at(F.col("_m"), i), F.lit(0.0)))
-    scaled = F.when(F.col("_norm") > 0, F.transform(dense, lambda x: x / F.col("_norm"))) \
-        .otherwise(dense)
-    return per_user.select("user_id", scaled.cast("array<float>").alias("factors"))
+             .select(F.col("user_id").alias("id"), F.col("_host").alias("hash"),
+                     ((1 + F.log1p(F.col("rating").cast("double"))) * F.col("idf")).alias("weight")))
+    return sketch(cells, rank, seed, nonzeros).select(
+        F.col("id").alias("user_id"), F.col("vector").cast("array<float>").alias("factors"))
+
+
+def sketch(cells: DataFrame, rank: int = FACTOR_RANK, seed: int = FACTOR_SEED,
+           nonzeros: int = PROJECTION_NONZEROS) -> DataFrame:
+    """``(id, vector)`` of length 1 from the sparse rows ``(id, hash, weight)``.
+
+    Each cell adds its weight with a hashed sign to ``nonzeros`` hashed dimensions, which keeps
+    inner products of the sparse rows in expectation.
+    """
+    hashed = F.explode(F.sequence(F.lit(0), F.lit(nonzeros - 1)))
+    spread = (cells.select("id", "hash", "weight", hashed.alias("_h"))
+              .select("id",
+                      F.pmod(F.xxhash64(F.lit(seed), "hash", "_h"), F.lit(rank))
+                      .cast("int").alias("_d"),
+                      (F.when(F.xxhash64(F.lit(seed + 1), "hash", "_h") % 2 == 0, 1.0)
+                       .otherwise(-1.0) * F.col("weight") / float(nonzeros) ** 0.5).alias("_w")))
+    sums = spread.groupBy("id", "_d").agg(F.sum("_w").alias("_v"))
+    per_id = sums.groupBy("id").agg(F.collect_list(F.struct("_d", "_v")).alias("_cells"))
+
+    @F.arrow_udf("array<double>")
+    def dense(cells: pa.Array) -> pa.Array:
+        found = cells.flatten()
+        vectors = np.zeros((len(cells), rank))
+        rows = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
+        vectors[rows, found.field("_d").to_numpy()] = found.field("_v").to_numpy()
+        length = np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+        vectors /= np.where(length > 0, length, 1)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(cells) + 1) * rank, pa.int32()), pa.array(vectors.ravel()))
+
+    return per_id.select("id", dense("_cells").alias("vector"))
 
 
 def user_factors(ratings: DataFrame, dictionary: DataFrame, rank: int = FACTOR_RANK,

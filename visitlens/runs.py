@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.operators import approx, audits, baselines, datasets, enrich, interactions
-from visitlens.operators import profiles, scaling, text
+from visitlens.operators import neighbours, profiles, recommendations, scaling, text
 from visitlens.plans import jobs
 from visitlens.plans.features import FeatureSet
-from visitlens.session import ensure_checkpoint_dir, work_dir
+from visitlens.session import cut_lineage, ensure_checkpoint_dir, work_dir
 from visitlens.sources import load_inputs
 from visitlens.sources.tables import read_visits, write_predictions_csv, write_table
 from visitlens.streaming.ingest import split_valid
@@ -217,6 +217,18 @@ def user_factors(spark: SparkSession, folder: str) -> DataFrame:
     return _chain(spark, folder).features.factors
 
 
+def factor_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 users with the most similar factors for each user, and how many hosts they share."""
+    hosts = cut_lineage(interactions.host_dictionary(_visits(spark, folder)))
+    ratings = cut_lineage(interactions.user_host_ratings(_visits(spark, folder), hosts))
+    return neighbours.factor_neighbours(interactions.user_factors(ratings, hosts), ratings)
+
+
+def host_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty new hosts for each user, learnt from older visits and tested on later ones."""
+    return recommendations.host_recommendations(_visits(spark, folder))
+
+
 # ---------------------------------------------------------------- row sets
 
 def full_variant_users(spark: SparkSession, folder: str) -> DataFrame:
