@@ -66,6 +66,8 @@ BLOCKS = (
 FULL_BLOCKS = ("factors", "tld", "request", "part_of_day", "price", "maker", "region",
                "demography")
 SHORT_BLOCKS = FULL_BLOCKS + ("tfidf",)
+#: blocks that can be added to a matrix
+FURTHER_BLOCKS = (("weekday", "zero"), ("os", "zero"), ("device_type", "zero"))
 
 _REQUEST_FEATURES = ("request_sum", "request_mean", "request_min", "request_max",
                      "request_share")
@@ -114,6 +116,16 @@ def profile_blocks(visits: DataFrame, tld_list: DataFrame, lookups: dict[str, Da
     }
 
 
+def further_blocks(visits: DataFrame) -> dict[str, DataFrame]:
+    """The blocks of :data:`FURTHER_BLOCKS` in long form."""
+    return {
+        "weekday": _long(profiles.weekday_shares(visits), "weekday", "weekday", "share"),
+        "os": _long(profiles.os_flags(visits), "os", "os", F.lit(1.0)),
+        "device_type": _long(profiles.device_type_flags(visits), "device_type", "cpe_type_cd",
+                             F.lit(1.0)),
+    }
+
+
 def factor_block(factors: DataFrame) -> DataFrame:
     """``factors`` arrays as long rows keyed by the zero-padded dimension number."""
     return factors.select("user_id", F.posexplode("factors").alias("_i", "_v")).select(
@@ -139,8 +151,8 @@ def build_catalog(long: DataFrame, blocks=None) -> DataFrame:
     The catalog has one row per feature, so the
     ordering window runs on a small table.
     """
-    order = {name: i for i, (name, _) in enumerate(BLOCKS)}
-    fills = dict(BLOCKS)
+    order = {name: i for i, (name, _) in enumerate(BLOCKS + FURTHER_BLOCKS)}
+    fills = dict(BLOCKS + FURTHER_BLOCKS)
     blocks = [b for b, _ in BLOCKS] if blocks is None else list(blocks)
     rank = F.create_map(*[x for b in blocks for x in (F.lit(b), F.lit(order[b]))])
     fill = F.create_map(*[x for b in blocks for x in (F.lit(b), F.lit(fills[b]))])
@@ -300,6 +312,8 @@ class FeatureSet:
         self.common_tlds = keep("common_tlds", lambda: profiles.common_tlds(
             profiles.masked_tld_counts(visits, tables["tld_list"])))
         self.request_total = keep("request_total", lambda: profiles.request_total(visits))
+        self.further_cells = lambda: keep("further_cells", lambda: reduce(
+            DataFrame.unionByName, further_blocks(visits).values()))
         self.cells = keep("cells", lambda: long_cells(
             profile_blocks(visits, tables["tld_list"], tables, common_tlds=self.common_tlds,
                            request_total=self.request_total), self.factors, self.tfidf))
@@ -311,14 +325,21 @@ class FeatureSet:
             return self.short_users
         raise ValueError(f"unknown variant {variant!r}")
 
-    def catalog(self, variant: str) -> DataFrame:
+    def cells_of(self, blocks=None) -> DataFrame:
+        """The cells that hold ``blocks``; those of :data:`FURTHER_BLOCKS` are built on first use."""
+        if set(blocks or ()) & {name for name, _ in FURTHER_BLOCKS}:
+            return self.cells.unionByName(self.further_cells())
+        return self.cells
+
+    def catalog(self, variant: str, blocks=None) -> DataFrame:
+        """Positions of the variant's features, or of those in any list of ``blocks``."""
         from visitlens.session import cut_lineage
 
-        blocks = FULL_BLOCKS if variant == "full" else SHORT_BLOCKS
-        cells = self.cells.join(self.users(variant), "user_id", "left_semi")
+        blocks = blocks or (FULL_BLOCKS if variant == "full" else SHORT_BLOCKS)
+        cells = self.cells_of(blocks).join(self.users(variant), "user_id", "left_semi")
         return cut_lineage(build_catalog(cells, blocks))
 
-    def matrix(self, variant: str, catalog: DataFrame | None = None) -> DataFrame:
+    def matrix(self, variant: str, catalog: DataFrame | None = None, blocks=None) -> DataFrame:
         """Unscaled ``(user_id, features array<double>)`` of the variant's users."""
-        catalog = catalog if catalog is not None else self.catalog(variant)
-        return raw_vectors(positioned(self.cells, catalog), self.users(variant), catalog)
+        catalog = catalog if catalog is not None else self.catalog(variant, blocks)
+        return raw_vectors(positioned(self.cells_of(blocks), catalog), self.users(variant), catalog)

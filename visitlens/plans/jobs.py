@@ -136,9 +136,11 @@ def labels_for(target: str, targets: DataFrame) -> DataFrame:
 
 def variant_data(fs: FeatureSet, targets: DataFrame, submit_ids: DataFrame, target: str,
                  variant: str, k: int = DEFAULT_FOLDS, seed: int = DEFAULT_FOLD_SEED,
-                 fit_on: str = "all") -> VariantData:
+                 fit_on: str = "all", blocks=None) -> VariantData:
     """Training rows with folds and scoring rows, both with standardised feature vectors.
 
+    ``blocks`` lists the feature blocks to merge, by default those of the variant.
+
     Scaling statistics come from training and scoring users together (``fit_on='all'``)
     or from training users only (``fit_on='train'``).
     """
@@ -148,8 +150,8 @@ def variant_data(fs: FeatureSet, targets: DataFrame, submit_ids: DataFrame, targ
     folds = stratified_folds(train_rows, label, k, seed)
     score_rows = scoring_rows(submit_ids, users)
     both = train_rows.select("user_id").unionByName(score_rows.select("user_id")).distinct()
-    catalog = fs.catalog(variant)
-    cells = positioned(fs.cells, catalog)
+    catalog = fs.catalog(variant, blocks)
+    cells = positioned(fs.cells_of(blocks), catalog)
     stat_users = both if fit_on == "all" else train_rows.select("user_id")
     stats = cut_lineage(scaling_stats(cells, catalog, stat_users))
     vectors = scaled_vectors(cells, both, stats).persist()

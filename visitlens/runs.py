@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from visitlens.operators import approx, audits, baselines, datasets, enrich, interactions
 from visitlens.operators import neighbours, profiles, recommendations, scaling, text
+from visitlens.operators.metrics import combined_score
 from visitlens.plans import jobs
 from visitlens.plans.features import FeatureSet
 from visitlens.session import cut_lineage, ensure_checkpoint_dir, work_dir
@@ -487,6 +488,46 @@ def end_to_end_predictions(spark: SparkSession, folder: str, out_dir: str | None
     return submission
 
 
+def stacking_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Competition scores of two kinds of classifiers and of a stack that learns from both."""
+    from visitlens.plans import linear
+
+    chain = _chain(spark, folder)
+    scores = {}
+    for target in jobs.TARGETS:
+        data = chain.data(target, "full")
+        scores[target] = linear.stacked_scores(data.train, data.label, target, datasets.DEFAULT_FOLDS)
+    gender, age = (scores[t].select("model", F.col("users").alias(f"{t}_users"), F.col("score").alias(metric))
+                   for t, metric in (("gender", "gini"), ("age", "weighted_f1")))
+    return gender.join(age, "model").select(
+        "model", "weighted_f1", "gini", combined_score(F.col("weighted_f1"), F.col("gini")).alias("score"), "gender_users", "age_users")
+
+
+def feature_block_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores with each default feature block left out and each further block added."""
+    from visitlens.plans import linear
+    from visitlens.plans.features import FULL_BLOCKS, FURTHER_BLOCKS
+
+    chain = _chain(spark, folder)
+    further = [name for name, _ in FURTHER_BLOCKS]
+    shown = {"request": "requests"}
+    sets = {"default": FULL_BLOCKS} | {
+        f"without {shown.get(b, b)}": [x for x in FULL_BLOCKS if x != b] for b in FULL_BLOCKS} | {
+        f"with {b}": [*FULL_BLOCKS, b] for b in further}
+    parts = []
+    for target in jobs.TARGETS:
+        data = jobs.variant_data(chain.features, chain.tables["targets"], chain.tables["submit_ids"], target, "full",
+                                 blocks=[*FULL_BLOCKS, *further])
+        places = data.catalog.select("block", "position").collect()
+        found = linear.feature_set_scores(
+            data.train, data.label, target,
+            {name: [r["position"] for r in places if r["block"] in blocks] for name, blocks in sets.items()}, datasets.DEFAULT_FOLDS)
+        base = found.where("feature_set = 'default'").select(F.col("score").alias("_base"))
+        parts.append(found.crossJoin(F.broadcast(base)).select(
+            F.lit(target).alias("target"), "feature_set", "users", "score", (F.col("score") - F.col("_base")).alias("change")))
+    return parts[0].unionByName(parts[1])
+
+
 def score_next_load(spark: SparkSession, folder: str, run_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gender and age for every user of the folder's ``visit_deliveries``, from a saved run.
 
