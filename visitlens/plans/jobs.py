@@ -173,7 +173,7 @@ class Predictions:
 
 
 def fit_predict(data: VariantData, out_dir: str, k: int = DEFAULT_FOLDS,
-                estimator_factory=None, parallelism: int = 4, seed: int = 45) -> Predictions:
+                estimator_factory=None, parallelism: int = 4) -> Predictions:
     """Ten fold classifiers for one target and variant; writes models, tables and CSV.
 
     Gender predictions are the mean over folds of P(is_male = 1); age predictions are
@@ -181,9 +181,7 @@ def fit_predict(data: VariantData, out_dir: str, k: int = DEFAULT_FOLDS,
     """
     spark = data.train.sparkSession
     out_dir = out_dir.rstrip("/")
-    n_features = data.catalog.count()
-    factory = estimator_factory or (lambda n_classes: M.default_estimator(
-        n_features, n_classes, seed=seed))
+    factory = estimator_factory or M.default_estimator
     model_dir = f"{out_dir}/models"
     data.train.write.mode("overwrite").parquet(f"{out_dir}/training")
     data.scoring.write.mode("overwrite").parquet(f"{out_dir}/scoring")

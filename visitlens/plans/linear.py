@@ -32,7 +32,7 @@ from visitlens.session import cut_lineage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: penalty of squared weights, for each training row
-RIDGE = 0.3
+RIDGE = 1.0
 
 
 class FoldSums(NamedTuple):

@@ -19,22 +19,23 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.operators.metrics import auc_by_group, weighted_f1_by_group
 
-#: hidden layer width of the default perceptron
-HIDDEN_UNITS = 32
+#: penalty of the default classifier; features are z-scores, so one value suits all of them
+PENALTY = 0.5
 
 
-def default_estimator(n_features: int, n_classes: int, seed: int = 45, max_iter: int = 100):
-    """A one-hidden-layer perceptron with softmax outputs over ``n_classes``."""
-    return MultilayerPerceptronClassifier(
-        layers=[n_features, HIDDEN_UNITS, n_classes], maxIter=max_iter, seed=seed,
-        blockSize=128, featuresCol="features", labelCol="label")
+def default_estimator(n_classes: int, max_iter: int = 30):
+    """A penalised logistic regression. On the hundreds of mostly weak features of a user it
+    generalises better than a perceptron, and converges in a fraction of the passes."""
+    return LogisticRegression(
+        family="binomial" if n_classes == 2 else "multinomial", regParam=PENALTY, maxIter=max_iter,
+        tol=1e-4, standardization=False, featuresCol="features", labelCol="label")
 
 
 def class_list(train: DataFrame, label: str) -> list[int]:
@@ -43,9 +44,13 @@ def class_list(train: DataFrame, label: str) -> list[int]:
 
 
 def with_class_index(df: DataFrame, label: str, classes: list[int]) -> DataFrame:
-    """Add ``label``: the 0-based index of the row's class in ``classes``, as a double."""
+    """Add ``label``: the 0-based index of the row's class in ``classes``, as a double.
+
+    Its metadata name all classes, so a fold that lacks one still gives its model that output."""
     arr = F.array(*[F.lit(c) for c in classes])
-    return df.withColumn("label", (F.array_position(arr, F.col(label)) - 1).cast("double"))
+    index = (F.array_position(arr, F.col(label)) - 1).cast("double")
+    return df.withColumn("label", index.alias("label", metadata={
+        "ml_attr": {"name": "label", "type": "nominal", "vals": [str(c) for c in classes]}}))
 
 
 def probabilities(model, df: DataFrame, keep) -> DataFrame:
