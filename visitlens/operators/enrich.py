@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.functions import decimal_comma, normalise_region
+from visitlens.functions import decimal_comma, nan_to_null, normalise_region
 from visitlens.operators.joins import bounded_broadcast, unique_lookup
 
 #: population given to a city missing from the population lookup
@@ -213,3 +213,49 @@ GROUP BY city_name
 HAVING city_name NOT IN (SELECT city FROM city_population)
     OR city_name NOT IN (SELECT city_name FROM city_income)
 """
+
+
+#: texts that give a number: digits, perhaps with a sign and one decimal comma or point
+NUMBER_TEXT = r"\A-?[0-9]+([.,][0-9]+)?\z"
+
+
+def place_reference(lookups: dict[str, DataFrame]) -> DataFrame:
+    """``level, name, population, income, mean_age, median_age`` of every city and region.
+
+    A value is the one number that the name's rows agree on; it is null if they give none or several.
+    """
+    def number(column: str):
+        if column.startswith("zp"):
+            return F.when(F.col(column).rlike(NUMBER_TEXT), F.replace(column, F.lit(","), F.lit("."))).cast("double")
+        return nan_to_null(F.col(column).try_cast("double"))
+
+    measures = ("population", "income", "mean_age", "median_age")
+    sources = (("city", "city_population", "city", {"population": "population"}),
+               ("city", "city_income", "city_name", {"income": "zp"}),
+               ("region", "region_income", "reg", {"income": "zp_reg"}),
+               ("region", "region_age", "region", {"mean_age": "mean_age", "median_age": "median_age"}))
+    rows = [lookups[table].where(F.col(name).isNotNull()).select(
+        F.lit(level).alias("level"), F.col(name).alias("name"),
+        *[(number(given[m]) if m in given else F.lit(None)).cast("double").alias(m) for m in measures])
+        for level, table, name, given in sources]
+    return reduce(DataFrame.unionByName, rows).groupBy("level", "name").agg(
+        *[F.when(F.min(m) == F.max(m), F.min(m)).alias(m) for m in measures])
+
+
+PLACE_REFERENCE_SQL = """
+WITH r AS (
+  SELECT 'city' AS level, city AS name, CASE WHEN NOT isnan(population) THEN population END AS population,
+         NULL AS zp, NULL::DOUBLE AS mean_age, NULL::DOUBLE AS median_age FROM city_population
+  UNION ALL SELECT 'city', city_name, NULL, zp, NULL, NULL FROM city_income
+  UNION ALL SELECT 'region', reg, NULL, zp_reg, NULL, NULL FROM region_income
+  UNION ALL SELECT 'region', region, NULL, NULL, CASE WHEN NOT isnan(mean_age) THEN mean_age END,
+         CASE WHEN NOT isnan(median_age) THEN median_age END FROM region_age),
+n AS (SELECT level, name, population, mean_age, median_age,
+             CASE WHEN regexp_full_match(zp, '-?[0-9]+([.,][0-9]+)?') THEN CAST(replace(zp, ',', '.') AS DOUBLE) END AS income
+      FROM r WHERE name IS NOT NULL)
+SELECT level, name, CASE WHEN count(DISTINCT population) = 1 THEN min(population) END AS population,
+       CASE WHEN count(DISTINCT income) = 1 THEN min(income) END AS income,
+       CASE WHEN count(DISTINCT mean_age) = 1 THEN min(mean_age) END AS mean_age,
+       CASE WHEN count(DISTINCT median_age) = 1 THEN min(median_age) END AS median_age
+FROM n GROUP BY level, name
+"""

@@ -22,7 +22,8 @@ from visitlens.plans import jobs
 from visitlens.plans.features import FeatureSet
 from visitlens.session import cut_lineage, ensure_checkpoint_dir, work_dir
 from visitlens.sources import load_inputs
-from visitlens.sources.tables import read_visits, write_predictions_csv, write_table
+from visitlens.sources.tables import (read_lookup_csv, read_visits, write_lookup_csv, write_predictions_csv,
+                                      write_table)
 from visitlens.streaming.ingest import split_valid
 
 
@@ -113,6 +114,17 @@ def lookups_validation(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.lookups_validation(t["visits"], t)
 
 
+def place_reference(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One row for each city and region, from the four lookups as ``;``-separated text files."""
+    out_dir = (out_dir or work_dir(spark, "places")).rstrip("/")
+    names = {"city_income": ("place", "city_name", "subject", "zp")}
+    lookups = {}
+    for name in ("city_population", "city_income", "region_income", "region_age"):
+        path = write_lookup_csv(load_inputs(spark, folder, (name,))[name], f"{out_dir}/{name}_csv")
+        lookups[name] = read_lookup_csv(spark, path, names.get(name))
+    return _written(enrich.place_reference(lookups), "place_reference", out_dir)
+
+
 def unknown_city_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return enrich.unknown_city_report(t["visits"], t["city_population"], t["city_income"])
@@ -586,6 +598,18 @@ def visits_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_ingested(spark, f"{out}/table")
 
 
+def quarantine_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the folder's ``visit_deliveries`` and count the rows set aside per day and reason.
+
+    Deliveries that ``out_dir`` has already taken in are not read again."""
+    from visitlens.streaming import ingest
+
+    out = (out_dir or work_dir(spark, "quarantine")).rstrip("/")
+    ingest.run_ingest(spark, f"{folder.rstrip('/')}/visit_deliveries.parquet", f"{out}/table",
+                      f"{out}/quarantine", f"{out}/checkpoint")
+    return ingest.quarantine_report(ingest.read_ingested(spark, f"{out}/table"), ingest.read_quarantine(spark, f"{out}/quarantine"))
+
+
 def user_activity_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every load day of the log into a fresh activity table and read it."""
     from visitlens.streaming import activity

@@ -66,9 +66,21 @@ def read_tld_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+#: how lookup files are written and read: every value in quotes, doubled inside, blanks and line
+#: breaks kept, and null told apart from an empty text by a control character
+LOOKUP_CSV = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": "\u0001",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_lookup_csv(df: DataFrame, path: str, sep: str = ";") -> str:
+    """Write a lookup as text with a header; any name comes back unchanged by :func:`read_lookup_csv`."""
+    df.write.mode("overwrite").options(**LOOKUP_CSV, sep=sep, quoteAll=True, emptyValue="").csv(path)
+    return path
+
+
 def read_lookup_csv(spark: SparkSession, path: str, names=None, sep: str = ";") -> DataFrame:
-    """A ``;``-separated lookup with a header; ``names`` renames its columns by position."""
-    df = spark.read.option("header", True).option("sep", sep).csv(path)
+    """A ``;``-separated lookup with a header, all columns as text; ``names`` renames them by position."""
+    df = spark.read.options(**LOOKUP_CSV, sep=sep, multiLine=True, emptyValue="").csv(path)
     if names:
         if len(names) != len(df.columns):
             raise ValueError(f"{path}: expected {len(names)} columns, found {len(df.columns)}")

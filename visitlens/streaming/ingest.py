@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from visitlens.sources.tables import VISIT_COLUMNS, VISITS_SCHEMA
@@ -49,6 +50,13 @@ def reject_reason() -> Column:
     return out
 
 
+def reject_reasons() -> Column:
+    """All reasons why a row fails validation, as an array that is empty when it passes."""
+    found = [F.when(F.col(name).isNull(), F.lit(f"null_{name}")) for name in REQUIRED]
+    found.append(F.when(F.col("request_cnt") < 0, F.lit("negative_request_cnt")))
+    return F.array_compact(F.array(*found))
+
+
 def cleaned(df: DataFrame) -> DataFrame:
     """The visit columns unchanged, except that a NaN price becomes null."""
     return df.select(*[
@@ -58,8 +66,9 @@ def cleaned(df: DataFrame) -> DataFrame:
 
 
 def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid rows, quarantined rows with reject_reason)`` of a batch or stream."""
-    checked = df.withColumn("reject_reason", reject_reason())
+    """``(valid rows, quarantined rows)`` of a batch or stream; the latter with their first
+    ``reject_reason`` and all ``reject_reasons``."""
+    checked = df.withColumn("reject_reason", reject_reason()).withColumn("reject_reasons", reject_reasons())
     valid = cleaned(checked.where(F.col("reject_reason").isNull()))
     bad = checked.where(F.col("reject_reason").isNotNull())
     return valid, bad
@@ -102,7 +111,40 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path)
+    schema = T.StructType([*VISITS_SCHEMA.fields, T.StructField("reject_reason", T.StringType()),
+                           T.StructField("reject_reasons", T.ArrayType(T.StringType()))])
+    return spark.read.schema(schema).parquet(quarantine_path)
+
+
+def quarantine_report(visits: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """``load_day, reason, rows, delivered, share``: rows set aside per day and reason.
+
+    Both arguments are tables that ingestion wrote. A row counts under each of its reasons;
+    ``delivered`` counts all rows of the day, valid ones included, and rows without ``loaded_at``
+    form a group of their own.
+    """
+    day = F.to_date("loaded_at").alias("load_day")
+    reasons = (quarantine.select(day, F.explode("reject_reasons").alias("reason"))
+               .groupBy("load_day", "reason").agg(F.count(F.lit(1)).alias("rows")))
+    delivered = (visits.select(day).unionAll(quarantine.select(day))
+                 .groupBy(F.col("load_day").alias("_day")).agg(F.count(F.lit(1)).alias("delivered")))
+    return reasons.join(delivered, reasons["load_day"].eqNullSafe(delivered["_day"])).select(
+        "load_day", "reason", "rows", "delivered", (F.col("rows") / F.col("delivered")).alias("share"))
+
+
+QUARANTINE_REPORT_SQL = """
+WITH d AS (
+  SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_day, list_filter([
+           CASE WHEN user_id IS NULL THEN 'null_user_id' END, CASE WHEN visit_seq IS NULL THEN 'null_visit_seq' END,
+           CASE WHEN date IS NULL THEN 'null_date' END, CASE WHEN loaded_at IS NULL THEN 'null_loaded_at' END,
+           CASE WHEN request_cnt IS NULL THEN 'null_request_cnt' END,
+           CASE WHEN request_cnt < 0 THEN 'negative_request_cnt' END], lambda x: x IS NOT NULL) AS reasons
+  FROM visit_deliveries),
+n AS (SELECT load_day, count(*) AS delivered FROM d GROUP BY load_day),
+r AS (SELECT load_day, unnest(reasons) AS reason FROM d)
+SELECT r.load_day, reason, count(*) AS rows, delivered, count(*) / delivered AS share
+FROM r JOIN n ON r.load_day IS NOT DISTINCT FROM n.load_day GROUP BY r.load_day, reason, delivered
+"""
 
 
 VISITS_INGEST_SQL = """
