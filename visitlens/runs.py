@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.operators import approx, audits, baselines, datasets, enrich, interactions
+from visitlens.operators import approx, audience, audits, baselines, datasets, enrich, interactions
 from visitlens.operators import neighbours, profiles, recommendations, scaling, text
 from visitlens.operators.metrics import combined_score
 from visitlens.plans import jobs
@@ -500,6 +500,12 @@ def end_to_end_predictions(spark: SparkSession, folder: str, out_dir: str | None
     return submission
 
 
+def host_audience(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Gender and age of every host's users, predicted where no label is known."""
+    t = _tables(spark, folder)
+    return audience.host_audience(t["visits"], t["targets"], end_to_end_predictions(spark, folder, out_dir))
+
+
 def stacking_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Competition scores of two kinds of classifiers and of a stack that learns from both."""
     from visitlens.plans import linear
