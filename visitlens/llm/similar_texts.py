@@ -4,12 +4,14 @@ Every distinct shingle set starts in one tree per run. At each node a set sample
 shingles by a hash that all sets share, and follows each to a child node, so that similar sets
 meet again and again while others part. Nodes with few sets are compared by brute force; the
 rest split further, and sets that still share a large node at the last level are taken as one
-candidate group. Exact similarities within candidate groups then decide about every link.
+candidate group. Sets that the first trees have tied need not meet each other in the others, so a
+large group of near copies is searched once and not in every tree. Exact similarities within
+candidate groups then decide about every link.
 """
 
 from __future__ import annotations
 
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import accumulate
 from math import comb
 
@@ -27,13 +29,19 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: least chance that a pair at the least similarity becomes a candidate, wherever it meets
 RECALL = 0.9999
+#: trees that are searched before sets tied by them stop being compared
+FIRST_TREES = 3
 #: levels of a tree, and sets in a node that is compared by brute force
 LEVELS = 4
 LEAF_SETS = 200
 #: shingles that stand for a set while paths are chosen: those with the least hashes
 SKETCH = 64
-#: sets compared exactly in one block; larger groups are compared block by block
-BLOCK_SETS = 512
+#: sets, and shingles, of a group that a task compares exactly; larger groups are dealt into blocks,
+#: and each pair of blocks is a task's work
+BLOCK_SETS = 8192
+BLOCK_SHINGLES = 1_000_000
+#: sets on each side of one matrix product
+TILE_SETS = 512
 #: sets that a task holds at a time
 TASK_SETS = 20_000
 
@@ -52,11 +60,11 @@ def _describe(size: int, batches):
         for s in _shingles(batch["text"], size):
             mixed = mix(s)
             rows.append((int(mixed.sum(dtype=np.uint64).view(np.int64)), int(np.bitwise_xor.reduce(s).view(np.int64)),
-                         np.sort(mixed)[:SKETCH].tobytes()) if len(s) else (None, None, None))
-        columns = zip(*rows) if rows else [[]] * 3
+                         np.sort(mixed)[:SKETCH].tobytes(), len(s)) if len(s) else (None,) * 4)
+        columns = zip(*rows) if rows else [[]] * 4
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["text_key"], *[pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))]],
-            ["doc_id", "text_key", "sum", "xor", "sketch"])
+            [batch["doc_id"], batch["text_key"], *[pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.int64()))]],
+            ["doc_id", "text_key", "sum", "xor", "sketch", "shingles"])
 
 
 @cache
@@ -84,24 +92,45 @@ def search_plan(similarity: float = SIMILARITY, recall: float = RECALL) -> tuple
     return runs, least
 
 
-def _children(runs: int, similarity: float, batches):
-    """Rows ``node, set``: the child nodes that each set chooses. Without a node column, sets
-    stand at the roots of all trees."""
+def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches as rows, and their sizes; shorter ones are filled up with values like no other."""
+    sketches = np.arange(len(column) * SKETCH, dtype=np.uint64).reshape(-1, SKETCH)
+    sizes = np.zeros(len(column), np.int64)
+    for k, sketch in enumerate(column):
+        s = np.frombuffer(sketch.as_buffer(), np.uint64)
+        sizes[k] = len(s)
+        sketches[k, :len(s)] = s
+    return sketches, sizes
+
+
+def _choose(node: np.ndarray, place: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, similarity: float):
+    """The child nodes that sets at ``node`` choose, and the place of each one's set in ``sketches``."""
+    nodes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    # each shingle is taken with a chance that makes 1 / similarity choices on average
+    limit = (np.minimum(1.0, 1 / (similarity * np.maximum(sizes, 1))) * (2**64 - 2048)).astype(np.uint64)
+    for at in range(0, len(node), 4096):
+        own = place[at:at + 4096]
+        choice = mix(node[at:at + 4096, None] ^ sketches[own])
+        i, j = np.nonzero((choice < limit[own, None]) & (np.arange(SKETCH) < sizes[own, None]))
+        nodes.append(mix(choice[i, j]))
+        places.append(own[i])
+    return np.concatenate(nodes), np.concatenate(places)
+
+
+def _children(trees: range, similarity: float, batches):
+    """Rows ``node, set, component``: the child nodes that each set chooses. Without a node column,
+    sets stand at the roots of all ``trees``."""
     for batch in batches:
-        nodes = batch["node"].to_numpy().view(np.uint64)[:, None] if "node" in batch.schema.names else None
-        roots = mix(np.arange(1, runs + 1, dtype=np.uint64))
-        out_nodes, out_sets = [], []
-        for k, (name, sketch) in enumerate(zip(batch["set"].to_pylist(), batch["sketch"])):
-            s = np.frombuffer(sketch.as_buffer(), np.uint64)
-            at = roots if nodes is None else nodes[k]
-            choice = mix(at[:, None] ^ s)
-            # each shingle is taken with a chance that makes 1 / similarity choices on average
-            taken = np.unique(choice[choice < np.uint64(min(1.0, 1 / (similarity * len(s))) * (2**64 - 2048))])
-            out_nodes.append(mix(taken))
-            out_sets.append(np.full(len(taken), name, np.int64))
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([*out_nodes, np.zeros(0, np.uint64)]).view(np.int64)),
-            pa.array(np.concatenate([*out_sets, np.zeros(0, np.int64)]))], ["node", "set"])
+        place = np.arange(len(batch))
+        if "node" in batch.schema.names:
+            node = batch["node"].to_numpy().view(np.uint64)
+        else:
+            node = np.tile(mix(np.arange(trees.start + 1, trees.stop + 1, dtype=np.uint64)), len(batch))
+            place = np.repeat(place, len(trees))
+        node, place = _choose(node, place, *_matrix(batch["sketch"]), similarity)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(node.view(np.int64)), batch["set"].take(pa.array(place)), batch["component"].take(pa.array(place))],
+            ["node", "set", "component"])
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -117,72 +146,100 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
-def _compare_leaves(least: int, members: pa.Table) -> pa.Table:
-    """Edges that tie the sets of each small node whose sketches have enough in common."""
-    node, names = members["node"].to_numpy(), members["set"].to_numpy()
-    order = np.lexsort((names, node))
-    node, names = node[order], names[order]
-    distinct, place = np.unique(names, return_inverse=True)
-    sketches = np.zeros((len(distinct), SKETCH), np.uint64)
-    sizes = np.zeros(len(distinct), np.int64)
-    column = members["sketch"].combine_chunks()
-    for i, k in zip(place, order.tolist()):
-        if not sizes[i]:
-            s = np.frombuffer(column[k].as_buffer(), np.uint64)
-            sizes[i] = len(s)
-            sketches[i, :len(s)] = s
-            sketches[i, len(s):] = np.arange(SKETCH - len(s)) + np.uint64(i * SKETCH)  # like no other
-    # pair each member with those after it in its node
-    ends = np.searchsorted(node, node, "right")
-    after = ends - np.arange(len(node)) - 1
-    edges = set()
-    at = 0
-    total = np.cumsum(after)
-    while at < len(node):
-        to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + 50_000, "right")))
-        left = np.repeat(np.arange(at, to), after[at:to])
-        right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(after[at:to]) - after[at:to], after[at:to])
-        pairs = np.unique(np.stack([place[left], place[right]]), axis=1) if len(left) else np.zeros((2, 0), int)
-        both = np.sort(np.concatenate([sketches[pairs[0]], sketches[pairs[1]]], axis=1), axis=1)
-        common = (both[:, 1:] == both[:, :-1]).sum(1)
-        a, b = pairs[:, common * SKETCH >= least * np.minimum(sizes[pairs[0]], sizes[pairs[1]])]
-        edges.update(zip(a.tolist(), b.tolist()))
-        at = to
-    a, b = np.array(sorted(edges), np.int64).reshape(-1, 2).T
-    root = _roots(len(distinct), a, b)
-    tied = np.flatnonzero(root != np.arange(len(distinct)))
-    return pa.table({"a": distinct[tied], "b": distinct[root[tied]]})
-
-
-def candidate_edges(sets: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, leaf_sets: int = LEAF_SETS) -> DataFrame:
-    """``a, b``: edges that connect two similar sets, directly or over others, with a chance of at
-    least ``recall``.
-
-    ``sets`` has ``set``, a number, and ``sketch``. A node's groups get fewer edges than sets.
+def _tie(least: int, similarity: float, leaf_sets: int, splits: int, members: pa.Table) -> pa.Table:
+    """Edges between components whose sets meet in a small node and have enough in common.
+
+    ``members`` has a row per set, with the ``nodes`` where it stands. Crowded nodes are split up to
+    ``splits`` times; the sets of those that stay crowded are tied.
     """
-    runs, least = search_plan(similarity, recall)
+    members = members.combine_chunks()
+    component, number = np.unique(members["component"].to_numpy(), return_inverse=True)
+    sketches, sizes = _matrix(members["sketch"].combine_chunks())
+    nodes = members["nodes"].combine_chunks()
+    node = nodes.flatten().to_numpy().view(np.uint64)
+    place = np.repeat(np.arange(len(members)), nodes.value_lengths().to_numpy())
+    every = np.arange(len(component))
+    root = every
+    while len(node):
+        order = np.lexsort((root[number[place]], node))
+        node, place = node[order], place[order]
+        # pair each member with those of its node's later components
+        new_node = np.append(True, node[1:] != node[:-1])
+        starts = np.flatnonzero(new_node | np.append(True, np.diff(root[number[place]]) != 0))
+        later = np.repeat(np.append(starts[1:], len(node)), np.diff(np.append(starts, len(node))))
+        after = np.searchsorted(node, node, "right") - later
+        first = np.flatnonzero(new_node)
+        crowded = (np.add.reduceat(after, first) > leaf_sets * (leaf_sets - 1) / 2)[np.cumsum(new_node) - 1]
+        if not splits:
+            heads = place[first][np.cumsum(new_node) - 1]
+            root = _roots(len(every), np.append(every, number[place[crowded]]), np.append(root, number[heads[crowded]]))
+        after[crowded] = 0
+        total = np.cumsum(after)
+        at = 0
+        while at < len(node):
+            to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + 50_000, "right")))
+            left = np.repeat(np.arange(at, to), after[at:to])
+            right = later[left] + np.arange(len(left)) - np.repeat(np.cumsum(after[at:to]) - after[at:to], after[at:to])
+            a, b = place[left], place[right]
+            apart = root[number[a]] != root[number[b]]
+            a, b = a[apart], b[apart]
+            both = np.sort(np.concatenate([sketches[a], sketches[b]], axis=1), axis=1)
+            common = (both[:, 1:] == both[:, :-1]).sum(1)
+            near = common * SKETCH >= least * np.minimum(sizes[a], sizes[b])
+            if near.any():
+                root = _roots(len(every), np.append(every, number[a[near]]), np.append(root, number[b[near]]))
+            at = to
+        if not splits:
+            break
+        node, place = _choose(node[crowded], place[crowded], sketches, sizes, similarity)
+        splits -= 1
+    tied = np.flatnonzero(root != every)
+    return pa.table({"a": component[tied], "b": component[root[tied]]})
+
+
+def _tie_by(*settings):
+    return lambda members: _tie(*settings, members)
+
+
+def _search(sets: DataFrame, trees: range, least: int, similarity: float, leaf_sets: int, task_sets: int) -> DataFrame:
+    """``a, b``: edges between components of ``sets`` (``set, component, sketch``) that meet in ``trees``."""
     found = []
-    at = sets.select("set", "sketch")
+    at = sets.select("set", "component", "sketch")
     for level in range(LEVELS):
-        members = at.mapInArrow(partial(_children, runs, similarity), "node long, set long").distinct()
-        # a set that meets no other in a node has no partner there
-        sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        members = at.mapInArrow(partial(_children, trees, similarity), "node long, set long, component long").distinct()
+        # nodes whose sets are all tied already have nothing to find
+        sizes = (members.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low < high").select("node", "n"))
         members = cut_lineage(members.join(sizes, "node"))
-        small, large = members.where(F.col("n") <= leaf_sets), members.where(F.col("n") > leaf_sets)
-        n = members.count()
-        tasks = max(1, -(-n // TASK_SETS))
-        found.append(small.join(sets, "set").select(F.pmod(F.xxhash64("node"), F.lit(tasks)).alias("task"), "node", "set", "sketch")
-                     .groupBy("task").applyInArrow(lambda t: _compare_leaves(least, t), "a long, b long"))
+        # a task splits its nodes further by itself; only those beyond its size are dealt out again
+        small, large = members.where(F.col("n") <= task_sets), members.where(F.col("n") > task_sets)
+        tasks = max(1, -(-members.count() // task_sets))
+        found.append(small.groupBy(F.pmod(F.xxhash64("node"), F.lit(tasks)).alias("task"), "set", "component")
+                     .agg(F.collect_list("node").alias("nodes")).join(sets.select("set", "sketch"), "set")
+                     .groupBy("task").applyInArrow(_tie_by(least, similarity, leaf_sets, LEVELS - 1 - level), "a long, b long"))
         if large.isEmpty():
             break
-        at = large.join(sets, "set").select("node", "set", "sketch")
+        at = large.join(sets.select("set", "sketch"), "set").select("node", "set", "component", "sketch")
     else:
-        first = large.groupBy("node").agg(F.min("set").alias("b"))
-        found.append(large.join(first, "node").select(F.col("set").alias("a"), "b").where("a != b"))
-    edges = found[0]
-    for more in found[1:]:
-        edges = edges.union(more)
-    return edges
+        first = large.groupBy("node").agg(F.min("component").alias("b"))
+        found.append(large.select("node", F.col("component").alias("a")).distinct().join(first, "node").select("a", "b").where("a != b"))
+    return reduce(DataFrame.union, found)
+
+
+def candidate_groups(sets: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
+                     leaf_sets: int = LEAF_SETS, task_sets: int = TASK_SETS) -> DataFrame:
+    """``node, component``: groups that hold two similar sets together with a chance of at least ``recall``.
+
+    ``sets`` has ``set``, a number, and ``sketch``. Sets without a partner are left out.
+    """
+    runs, least = search_plan(similarity, recall)
+    first = min(FIRST_TREES, runs)
+    alone = sets.select("set", F.col("set").alias("component"), "sketch")
+    groups = connected_components(_search(alone, range(first), least, similarity, leaf_sets, task_sets))
+    known = cut_lineage(sets.join(groups.withColumnRenamed("node", "set"), "set", "left")
+                        .select("set", F.coalesce("component", "set").alias("component"), "sketch"))
+    more = _search(known, range(first, runs), least, similarity, leaf_sets, task_sets)
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def _overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -217,28 +274,31 @@ def _link(size: int, similarity: float, members: pa.Table) -> pa.Table:
     rows = []
     for a, b in zip(bounds, bounds[1:]):
         sets = _shingles(members["text"].slice(a, b - a).combine_chunks(), size)
-        own = int((block[a:b] == key[1, a]).sum())
         same = key[1, a] == key[2, a]
-        left, right = (slice(a, b), slice(a, b)) if same else (slice(a, a + own), slice(a + own, b))
-        x, y = (sets, sets) if same else (sets[:own], sets[own:])
-        if not x or not y:
-            continue
-        common = _overlaps(x, y)
-        n, m = np.array([len(s) for s in x]), np.array([len(s) for s in y])
-        linked = common >= similarity * (n[:, None] + m - common) - 1e-3
-        if same:
-            np.fill_diagonal(linked, False)
-        i, j = np.nonzero(linked)
-        ids = names[left] if same else np.concatenate([names[left], names[right]])
-        root = _roots(len(ids), i, j if same else j + own)
-        counts = linked @ copies[right]
-        if not same:
-            counts = np.concatenate([counts, copies[left] @ linked])
+        ids, weight, size_of = names[a:b], copies[a:b], np.array([len(s) for s in sets])
+        mine = np.flatnonzero(block[a:b] == key[1, a])
+        other = mine if same else np.flatnonzero(block[a:b] == key[2, a])
+        root, counts = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        for low in range(0, len(mine), TILE_SETS):
+            for high in range(low if same else 0, len(other), TILE_SETS):
+                x, y = mine[low:low + TILE_SETS], other[high:high + TILE_SETS]
+                common = _overlaps([sets[k] for k in x], [sets[k] for k in y])
+                linked = common >= similarity * (size_of[x][:, None] + size_of[y] - common) - 1e-3
+                if same and low == high:
+                    np.fill_diagonal(linked, False)
+                else:
+                    counts[y] += weight[x] @ linked
+                counts[x] += linked @ weight[y]
+                i, j = np.nonzero(linked)
+                apart = root[x[i]] != root[y[j]]
+                if apart.any():
+                    root = _roots(len(ids), np.append(np.arange(len(ids)), x[i[apart]]), np.append(root, y[j[apart]]))
         rows += [(s, r, c) for s, r, c in zip(ids.tolist(), ids[root].tolist(), counts.tolist()) if c]
     return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 3)], ["a", "b", "n_links"])
 
 
-def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: float = SIMILARITY, recall: float = RECALL,
+                  block_sets: int = BLOCK_SETS) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of 0.8 or more.
 
     A link between two groups that rests on one pair is found with a chance of at least ``recall``.
@@ -247,17 +307,23 @@ def similar_texts(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: float
     links, and the number of other documents linked to this one. One row per input row. Exact
     copies are linked, but compared once. A text of fewer than ``size`` words is one shingle; a
     null text or one without words has no links. A row without ``doc_id`` has neither class nor
-    links. Other columns are ignored.
+    links. Other columns are ignored. Very long texts are compared whole, like all others.
+
+    Groups of up to ``block_sets`` different texts are compared in one task, larger ones by pairs
+    of such blocks.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_key"))
-    described = cut_lineage(docs.mapInArrow(partial(_describe, size), "doc_id long, text_key long, sum long, xor long, sketch binary"))
+    described = cut_lineage(docs.mapInArrow(partial(_describe, size), "doc_id long, text_key long, sum long, xor long, sketch binary, shingles long"))
     # copies count once from here on; their least document stands for them
     sets = cut_lineage(described.where("doc_id is not null and sum is not null").groupBy("sum", "xor").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch"))
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch"),
+        F.first("shingles").alias("shingles"))
         .withColumn("set", F.xxhash64("sum", "xor")))
-    groups = connected_components(candidate_edges(sets.select("set", "sketch"), similarity, recall)).withColumnRenamed("node", "set")
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
-    placed = (groups.join(blocks, "component").join(sets.select("set", "copies", "first.*"), "set")
+    groups = candidate_groups(sets.select("set", "sketch"), similarity, recall).withColumnRenamed("node", "set")
+    placed = groups.join(sets.select("set", "copies", "shingles", "first.*"), "set")
+    blocks = placed.groupBy("component").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / block_sets), F.ceil(F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    placed = (placed.join(blocks, "component").drop("shingles")
               .withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks"))))
     # a block meets every block of its group once
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
