@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,7 +38,7 @@ _IBAN_LENGTHS = {country: int(n) for n, countries in (x.split(":") for x in (
     "28:AL,AZ,BY,CY,DO,GT,HU,LB,PL 29:BR,EG,PS,QA,UA 30:JO,KW,MU 31:MT,SC 32:LC").split()) for country in countries.split(",")}
 _ACCOUNT = re.compile(r"[0-9](?:[ -]?[0-9]){5,19}(?![A-Za-z0-9])")
 #: letters and digits, three digits at least
-_PASSPORT = re.compile(r"(?=(?:[A-Za-z]*[0-9]){3})[A-Za-z0-9]{6,12}(?![A-Za-z0-9])|[A-Z]{1,3} [0-9]{5,9}(?![A-Za-z0-9])")
+_PASSPORT = re.compile(r"(?=(?:[A-Za-z]{0,9}[0-9]){3})[A-Za-z0-9]{6,12}(?![A-Za-z0-9])|[A-Z]{1,3} [0-9]{5,9}(?![A-Za-z0-9])")
 SCHEMES = ("http://", "https://", "ftp://", "ssh://", "postgres://", "mysql://")
 CUES = ("account", "iban", "passport", "ssn", "konto", "compte", "cuenta")
 
@@ -121,7 +123,10 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
                     spans.append((last, 3, phone_end))
         else:
             later.append((last + 1, kind))
-    taken = sorted(spans)
+    spans.sort()
+    starts = [a for a, _, _ in spans]
+    ends = [0, *accumulate((b for _, _, b in spans), max)]
+    added, reach = [], 0
     for at, kind in later:
         if kind == "scheme":
             m = _LOGIN.match(text, at)
@@ -130,10 +135,15 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
             span = _account(text, at, kind)
         if span:
             start, end = span
-            # a login reaches beyond the email address that its end looks like
-            if not any(a <= start and end <= b if kind == "scheme" else a < end and start < b for a, _, b in taken):
-                taken.append((start, 4 if kind == "scheme" else 5, end))
-    return sorted(taken)
+            # later anchors have later starts, so the farthest end tells whether a span is in the way
+            if kind == "scheme":  # a login reaches beyond the email address that its end looks like
+                free = max(reach, ends[bisect_right(starts, start)]) < end
+            else:
+                free = max(reach, ends[bisect_left(starts, end)]) <= start
+            if free:
+                added.append((start, 4 if kind == "scheme" else 5, end))
+                reach = max(reach, end)
+    return sorted(spans + added)
 
 
 def _report(batches):
@@ -155,7 +165,8 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, the number of spans of each kind, a digest of the email, IP, card
     and phone spans and the list of all spans as ``kind:start:end``, ends exclusive.
 
-    One row per input row. A null text counts as empty; other columns are ignored.
+    One row per input row. A null text counts as empty; very long texts are read whole, in
+    time that grows with their length; other columns are ignored.
     """
     counts = ", ".join(f"n_{k} long" for k in KINDS)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
