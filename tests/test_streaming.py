@@ -165,3 +165,13 @@ def test_deliveries_out_of_load_order_lose_no_acceptable_row(spark, tmp_path):
         if k >= 2:
             assert spark.read.parquet(f"{out}/closed").first()["rows"] == accepted[k]
     assert state.too_late_rows(spark, f"{out}/updates").first()["too_late_rows"] == 2
+
+
+def test_ingest_writes_dates_side_by_side(spark, monkeypatch):
+    """Otherwise each task sorts its rows by date, in memory that grows with the rows."""
+    setting, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(ingest, "start_ingest", lambda *a, **k: during.append(int(spark.conf.get(setting))) or [])
+    ingest.run_ingest(spark, "in", "table", "quarantine", "checkpoint")
+    assert during == [ingest.OPEN_DATES]
+    assert spark.conf.get(setting) == before
