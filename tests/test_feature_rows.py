@@ -29,3 +29,23 @@ def test_missing_cells(spark):
     assert raw == {1: [5.0, None, 0.0], 2: [0.0, 3.0, 0.0], 3: [0.0, None, 0.0]}
     scaled = {r["user_id"]: list(r["features"]) for r in features.scaled_vectors(cells, users, catalog).collect()}
     assert scaled == {1: [2.0, 0.0, 0.0], 2: [-0.5, 1.0, 0.0], 3: [-0.5, 0.0, 0.0]}
+
+
+def test_factors_take_one_row_per_user(spark):
+    factors = spark.createDataFrame([(1, [0.5, -1.0, 2.0]), (2, [1.5, 0.0, 4.0])], "user_id long, factors array<float>")
+    other = spark.createDataFrame([(1, "tld", "com", 1.0), (3, "price", "price_mean", 7.0)],
+                                  "user_id long, block string, key string, value double")
+    block = features.factor_block(factors)
+    assert block.count() == 2
+    long = other.unionByName(block, allowMissingColumns=True)
+    catalog = features.build_catalog(long)
+    names = [(r["block"], r["key"]) for r in catalog.orderBy("position").collect()]
+    assert names == [("factors", "0000"), ("factors", "0001"), ("factors", "0002"), ("tld", "com"), ("price", "price_mean")]
+    users = spark.createDataFrame([(1,), (2,), (3,)], "user_id long")
+    cells = features.positioned(long, catalog)
+    raw = {r["user_id"]: r["features"] for r in features.raw_vectors(cells, users, catalog).collect()}
+    assert raw == {1: [0.5, -1.0, 2.0, 1.0, None], 2: [1.5, 0.0, 4.0, 0.0, None], 3: [0.0, 0.0, 0.0, 0.0, 7.0]}
+    stats = {r["position"]: (round(r["mean"], 9), round(r["std"], 9)) for r in features.scaling_stats(cells, catalog, users).collect()}
+    for at in range(3):
+        column = [raw[u][at] for u in raw]
+        assert stats[at] == (round(float(np.mean(column)), 9), round(float(np.std(column)), 9))
