@@ -51,3 +51,9 @@ def test_lookups_are_broadcast(spark, folder):
     shown = plan(runs.user_demography(spark, folder))
     assert "BroadcastHashJoin" in shown
     assert "SortMergeJoin" not in shown
+
+
+def test_a_sketch_sends_its_cells_once(spark):
+    cells = spark.range(100).selectExpr("id % 7 AS id", "id AS hash", "1.0D AS weight")
+    shown = plan(interactions.sketch(cells)).split("Initial Plan")[-1]
+    assert shown.count("Exchange ") == 1
