@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from visitlens import runs
+from visitlens.operators import neighbours, recommendations
 from visitlens.operators.neighbours import nearest_members, shared_weight, tables_needed
 from visitlens.operators.recommendations import host_recommendations, split_by_time
 from visitlens.sources import load_inputs
@@ -104,3 +105,22 @@ def test_few_hosts_and_ties(spark):
                               .withColumn("visit_seq", F.col("visit_seq") + 100).withColumn("url_host", F.concat(F.lit("x"), "url_host")))
     found = {(r["user_id"], r["url_host"]): r["hit"] for r in host_recommendations(more).collect()}
     assert found == {(1, h): False for h in ("xh1", "xh2", "xh3")} | {(4, h): False for h in ("h1", "h2", "h3")}
+
+
+def test_float_vectors_are_sent_as_floats(spark, monkeypatch):
+    sent = []
+    search = neighbours.nearest_vectors
+    monkeypatch.setattr(neighbours, "nearest_vectors", lambda v, *a: (sent.append(dict(v.dtypes)["vector"]), search(v, *a))[1])
+    members = spark.createDataFrame([(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [3.0, 4.0]), (4, [0.0, 0.0])], "id long, vector array<float>")
+    found = {(r["id"], r["neighbour"]): round(r["similarity"], 6) for r in neighbours.nearest_members(members, 2).collect()}
+    assert sent == ["array<float>"]
+    assert found[1, 2] == found[2, 1] == 1.0 and not any(4 in pair for pair in found)
+
+
+def test_hosts_are_compared_as_floats(spark, monkeypatch):
+    sent = []
+    search = recommendations.nearest_members
+    monkeypatch.setattr(recommendations, "nearest_members", lambda v, *a: (sent.append(dict(v.dtypes)["vector"]), search(v, *a))[1])
+    ratings = spark.createDataFrame([(1, 0, 3), (1, 1, 3), (2, 0, 1), (2, 1, 1)], "user_id long, item_id int, rating long")
+    found = {(r["item_id"], r["other"]): round(r["similarity"], 6) for r in recommendations.similar_items(ratings).collect()}
+    assert sent == ["array<float>"] and found == {(0, 1): 1.0, (1, 0): 1.0}
