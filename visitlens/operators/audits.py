@@ -26,8 +26,13 @@ LONG_HOST_CHARS = 100
 
 
 def duplicate_visit_rows(visits: DataFrame) -> DataFrame:
-    """Rows delivered more than once (all 14 columns equal, nulls and NaN equal)."""
-    return (visits.groupBy(*VISIT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows delivered more than once (all 14 columns equal, nulls and NaN equal).
+
+    Whole rows are held and compared only where ``visit_seq`` occurs more than once."""
+    repeated = (visits.groupBy(F.col("visit_seq").alias("_seq")).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1))
+    return (visits.join(repeated, F.col("visit_seq").eqNullSafe(F.col("_seq")), "left_semi")
+            .groupBy(*VISIT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select("visit_seq", "user_id", "copies"))
 
