@@ -57,3 +57,16 @@ def test_a_sketch_sends_its_cells_once(spark):
     cells = spark.range(100).selectExpr("id % 7 AS id", "id AS hash", "1.0D AS weight")
     shown = plan(interactions.sketch(cells)).split("Initial Plan")[-1]
     assert shown.count("Exchange ") == 1
+
+
+def test_rows_are_compared_whole_only_where_their_number_repeats(spark, folder):
+    shown = plan(runs.duplicate_visit_rows(spark, folder))
+    assert "LeftSemi" in shown and "ReadSchema: struct<visit_seq:bigint>" in shown
+
+
+def test_a_mixed_row_goes_to_its_batch_once(spark):
+    from visitlens.plans.training import mixup_rows
+
+    rows = spark.range(100).selectExpr("id AS user_id", "CAST(id % 2 AS double) AS label", "array(1.0D, 2.0D) AS features")
+    shown = plan(mixup_rows(rows, 2, batch_size=10)).split("Initial Plan")[-1]
+    assert shown.count("Exchange hashpartitioning(batch") == 1 and "SortMergeJoin" not in shown
