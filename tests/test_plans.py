@@ -64,6 +64,22 @@ def test_rows_are_compared_whole_only_where_their_number_repeats(spark, folder):
     assert "LeftSemi" in shown and "ReadSchema: struct<visit_seq:bigint>" in shown
 
 
+def test_wide_training_rows_are_not_sent(spark, folder):
+    from visitlens.plans import jobs
+
+    chain = runs._chain(spark, folder)
+    made = []
+    table, chain.stages.table = chain.stages.table, lambda name, build: made.append((name, build)) or table(name, build)
+    try:
+        runs.gender_training_rows_full(spark, folder)
+    finally:
+        chain.stages.table = table
+    build = dict(made)["gender_training_rows_full"]
+    assert "BroadcastHashJoin" in plan(build())
+    data = jobs.variant_data(chain.features, chain.tables["targets"], chain.tables["submit_ids"], "gender", "full")
+    assert "Exchange" not in plan(data.train) and "Exchange" not in plan(data.scoring)
+
+
 def test_a_mixed_row_goes_to_its_batch_once(spark):
     from visitlens.plans.training import mixup_rows
 
