@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
-from visitlens.plans import features
+from visitlens import runs
+from visitlens.plans import features, jobs
 
 
 def test_wide_rows_are_written_a_few_users_at_a_time():
@@ -49,3 +53,15 @@ def test_factors_take_one_row_per_user(spark):
     for at in range(3):
         column = [raw[u][at] for u in raw]
         assert stats[at] == (round(float(np.mean(column)), 9), round(float(np.std(column)), 9))
+
+
+def test_readers_of_wide_rows_hold_few_of_them(spark, tmp_path):
+    """A task that reads the table holds a whole row group, so these stay small."""
+    made = SimpleNamespace(
+        catalog=lambda variant: spark.range(1),
+        matrix=lambda variant, catalog: spark.range(0, 3000, 1, 1).selectExpr("id AS user_id", "array(1.0D, 2.0D) AS features"))
+    chain = SimpleNamespace(stages=jobs.Stages(spark, str(tmp_path)), features=made)
+    assert runs._Chain.matrix(chain, "short").count() == 3000
+    for path in (tmp_path / "matrix_short").glob("*.parquet"):
+        found = pq.ParquetFile(path).metadata
+        assert max(found.row_group(i).num_rows for i in range(found.num_row_groups)) <= 500
