@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from visitlens import runs
+from visitlens.operators import interactions, text
 from visitlens.plans import features, jobs
 
 
@@ -65,3 +66,29 @@ def test_readers_of_wide_rows_hold_few_of_them(spark, tmp_path):
     for path in (tmp_path / "matrix_short").glob("*.parquet"):
         found = pq.ParquetFile(path).metadata
         assert max(found.row_group(i).num_rows for i in range(found.num_row_groups)) <= 500
+
+
+def test_vectors_of_ids_that_go_on_in_the_next_rows():
+    ids, places, weights = [1, 1, 2, 2, 2, 3], [[0, 3], [1, 5], [2, 0], [2, 1], [4, 1], [0, 1]], [1.0, 2.0, 1.0, 3.0, 0.5, 2.0]
+    rows = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(places), pa.array(weights)], ["id", "places", "weight"])
+    whole = pa.Table.from_batches(interactions._summed(3, iter([rows])))
+    parts = pa.Table.from_batches(interactions._summed(3, iter([rows.slice(i, 1) for i in range(len(ids))])))
+    assert parts["id"].to_pylist() == whole["id"].to_pylist() == [1, 2, 3]
+    expected = np.array([[0.0, 2.0, -2.0], [1.0, 3.0, 4.0], [2.0, 2.0, 0.0]])
+    expected /= np.sqrt((expected * expected).sum(axis=1, keepdims=True))
+    assert np.allclose(whole["vector"].to_pylist(), expected) and np.allclose(parts["vector"].to_pylist(), expected)
+
+
+def test_sums_by_user_and_host_stand_for_the_log(spark):
+    visits = spark.createDataFrame(
+        [(1, "a.b.ru", 2), (1, "a.b.ru", 3), (2, "a.b.ru", 0), (2, "c.ru", 4), (3, None, 9)], "user_id long, url_host string, request_cnt int")
+    pairs = text.user_host_rows(visits)
+    tokens = text.host_token_counts(visits)
+    hosts = interactions.host_dictionary(visits)
+    for with_log, with_pairs in (
+            (tokens, text.host_token_counts(visits, pairs)),
+            (hosts, interactions.host_dictionary(visits, pairs)),
+            (text.vocabulary_token_counts(visits, tokens), text.vocabulary_token_counts(visits, tokens, pairs)),
+            (interactions.user_host_ratings(visits, hosts), interactions.user_host_ratings(visits, hosts, pairs))):
+        assert with_log.dtypes == with_pairs.dtypes
+        assert sorted(map(tuple, with_log.collect())) == sorted(map(tuple, with_pairs.collect())) != []
